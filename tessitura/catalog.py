@@ -71,6 +71,10 @@ class Catalog:
             self._memo[name] = getattr(importlib.import_module(module), func)(self)
         return self._memo[name]
 
+    def pin(self, name: str, df: DataFrame) -> None:
+        """Use ``df`` (for example a written copy) as loaded table ``name`` from now on."""
+        self._memo[name] = df
+
     def publish(self, name: str, df: DataFrame, fmt: str = "parquet") -> DataFrame:
         """Write ``df`` as table ``name`` when an output folder is set, and read it back."""
         if not self.output:

@@ -1,0 +1,70 @@
+"""Approximate nearest neighbours by cosine: random-hyperplane signatures, sorted neighbourhoods.
+
+Each vector gets ``tables`` signatures of ``bits`` hyperplane signs.  Within a
+table, rows are partitioned by the signature's leading bits and sorted by the
+whole signature; each row takes the ``window`` rows before and after it as
+candidates.  A row therefore yields at most ``2 * window * tables`` candidate
+pairs, however large a bucket grows, so a hot bucket never emits all its pairs.
+Candidates are re-ranked by their exact distance.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from tessitura.operators.rows import top_k
+from tessitura.operators.vector_search import stack
+
+
+def signatures(vectors: DataFrame, key: str, vector: str, dim: int, tables: int, bits: int,
+               seed: int) -> DataFrame:
+    """``(key, table, code)``: one integer signature per table from hyperplane signs."""
+    planes = np.random.default_rng(seed).standard_normal((tables * bits, dim))
+    weights = (1 << np.arange(bits - 1, -1, -1)).astype(np.int64)
+
+    def sign_codes(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for pdf in batches:
+            if pdf.empty:
+                continue
+            above = (stack(pdf[vector], dim) @ planes.T) > 0
+            ids = pdf[key].to_numpy(dtype=np.int64)
+            for t in range(tables):
+                codes = above[:, t * bits:(t + 1) * bits].astype(np.int64) @ weights
+                yield pd.DataFrame({key: ids, "table": np.full(len(ids), t, dtype=np.int32), "code": codes})
+
+    return vectors.select(key, vector).mapInPandas(sign_codes, f"{key} bigint, table int, code bigint")
+
+
+def candidate_pairs(codes: DataFrame, key: str, bits: int, prefix_bits: int, window: int) -> DataFrame:
+    """Distinct (seed, candidate) pairs of rows within ``window`` places in signature order."""
+    w = Window.partitionBy("table", F.shiftright("code", bits - prefix_bits)).orderBy("code", key)
+    near = [F.lag(key, i).over(w).alias(f"_b{i}") for i in range(1, window + 1)]
+    near += [F.lead(key, i).over(w).alias(f"_a{i}") for i in range(1, window + 1)]
+    windowed = codes.select(F.col(key).alias("seed"), *near)
+    names = [f"_b{i}" for i in range(1, window + 1)] + [f"_a{i}" for i in range(1, window + 1)]
+    pairs = windowed.select("seed", F.explode(F.array_compact(F.array(*names))).alias("candidate"))
+    return pairs.distinct()
+
+
+def _dot(a, b):
+    return F.aggregate(F.zip_with(a, b, lambda x, y: x * y), F.lit(0.0), lambda acc, v: acc + v)
+
+
+def approximate_neighbours(vectors: DataFrame, key: str, vector: str, dim: int, k: int,
+                           tables: int = 16, bits: int = 12, prefix_bits: int = 4, window: int = 16,
+                           seed: int = 17) -> DataFrame:
+    """Up to ``k`` approximate nearest rows per row by cosine distance, with exact distances."""
+    unit = vectors.select(key, vector, F.sqrt(_dot(F.col(vector), F.col(vector))).alias("_norm"))
+    codes = signatures(unit, key, vector, dim, tables, bits, seed)
+    pairs = candidate_pairs(codes, key, bits, prefix_bits, window)
+    a = unit.select(F.col(key).alias("seed"), F.col(vector).alias("_va"), F.col("_norm").alias("_na"))
+    b = unit.select(F.col(key).alias("candidate"), F.col(vector).alias("_vb"), F.col("_norm").alias("_nb"))
+    scored = (pairs.join(a, "seed").join(b, "candidate")
+              .select("seed", "candidate",
+                      (F.lit(1.0) - _dot(F.col("_va"), F.col("_vb")) / (F.col("_na") * F.col("_nb"))).alias("distance")))
+    return top_k(scored, "seed", [F.col("distance").asc(), F.col("candidate").asc()], k)

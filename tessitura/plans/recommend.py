@@ -228,3 +228,28 @@ def filter_quiz_tracks(spark, source) -> DataFrame:
                               classes, "track_genre_top", literal=True)
     return by_genre.select(F.col("term").alias("genre"), "popularity", "track_type", "track_id")
 
+
+
+def nearest_by_audio_approx(spark, source, k: int = 5) -> DataFrame:
+    """Approximate ``k`` nearest tracks by audio vector for every track with a vector.
+
+    Candidates come from hyperplane signatures and sorted neighbourhoods; seeds
+    left with fewer than ``k`` candidates are completed by an exact search.
+    """
+    from tessitura.operators.lsh import approximate_neighbours
+    from tessitura.plans.load import AUDIO_VECTOR_SIZE
+
+    cat = Catalog.of(spark, source)
+    vectors = nonzero_audio_vectors(cat)
+    approx = approximate_neighbours(vectors, "track_id", "audio_vector", AUDIO_VECTOR_SIZE, k)
+    short = approx.groupBy("seed").agg(F.count(F.lit(1)).alias("_n")).filter(F.col("_n") < k).select(
+        F.col("seed").alias("seed_track_id"))
+    missing = vectors.withColumnRenamed("track_id", "seed_track_id").join(
+        approx.select(F.col("seed").alias("seed_track_id")).distinct(), "seed_track_id", "left_anti")
+    weak = short.unionByName(missing.select("seed_track_id"))
+    exact = blockwise_top_k(vectors.withColumnRenamed("track_id", "seed_track_id").join(weak, "seed_track_id", "left_semi"),
+                            vectors, CosineScorer("audio_vector", "audio_vector", distance=True), k,
+                            request_key="seed_track_id", candidate_key="track_id", exclude_self=True)
+    kept = approx.join(weak.withColumnRenamed("seed_track_id", "seed"), "seed", "left_anti").select(
+        F.col("seed").alias("seed_track_id"), F.col("candidate").alias("track_id"), "distance")
+    return kept.unionByName(exact.select("seed_track_id", "track_id", F.col("score").alias("distance")))
