@@ -240,8 +240,9 @@ def nearest_by_audio_approx(spark, source, k: int = 5) -> DataFrame:
     from tessitura.plans.load import AUDIO_VECTOR_SIZE
 
     cat = Catalog.of(spark, source)
-    vectors = nonzero_audio_vectors(cat)
-    approx = approximate_neighbours(vectors, "track_id", "audio_vector", AUDIO_VECTOR_SIZE, k)
+    # The vectors feed signatures, both sides of the re-ranking and the exact completion.
+    vectors = nonzero_audio_vectors(cat).cache()
+    approx = approximate_neighbours(vectors, "track_id", "audio_vector", AUDIO_VECTOR_SIZE, k).cache()
     short = approx.groupBy("seed").agg(F.count(F.lit(1)).alias("_n")).filter(F.col("_n") < k).select(
         F.col("seed").alias("seed_track_id"))
     missing = vectors.withColumnRenamed("track_id", "seed_track_id").join(

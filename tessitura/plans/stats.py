@@ -10,6 +10,7 @@ table.  Small linear algebra on those uses NumPy.
 from __future__ import annotations
 
 import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -304,26 +305,46 @@ def _nearest(cols: list[str], centres: np.ndarray):
     return (F.array_position(dists, F.array_min(dists)) - 1).cast("int")
 
 
-def lloyd_to_fixed_point(df: DataFrame, cols: list[str], centres: np.ndarray, max_iter: int = 100):
-    """Lloyd passes until every row is nearest to its own cluster mean."""
-    for _ in range(max_iter):
-        stats = df.groupBy(_nearest(cols, centres).alias("c")).agg(*[F.avg(c).alias(c) for c in cols]).collect()
-        new = centres.copy()
-        for r in stats:
-            new[r["c"]] = [r[c] for c in cols]
-        if np.allclose(new, centres, rtol=1e-12, atol=1e-12):
-            break
-        centres = new
-    return centres
+def _partial_sums(df: DataFrame, cols: list[str], centres: np.ndarray) -> np.ndarray:
+    """Per (restart, cluster): row count, coordinate sums and squared distances, in one pass.
+
+    Each partition assigns its rows with NumPy and emits only its partial sums,
+    which a small aggregation then combines.
+    """
+    restarts, k, d = centres.shape
+
+    def assign(batches):
+        for pdf in batches:
+            x = pdf[cols].to_numpy(dtype=np.float64)
+            for r in range(restarts):
+                dist = ((x[:, None, :] - centres[r][None, :, :]) ** 2).sum(axis=2)
+                nearest = dist.argmin(axis=1)
+                best = dist[np.arange(len(x)), nearest]
+                for c in np.unique(nearest):
+                    m = nearest == c
+                    yield pd.DataFrame({"r": [r], "c": [int(c)], "n": [int(m.sum())], "cost": [float(best[m].sum())],
+                                        **{f"s{i}": [float(x[m, i].sum())] for i in range(d)}})
+
+    schema = "r int, c int, n bigint, cost double, " + ", ".join(f"s{i} double" for i in range(d))
+    sums = (df.select(*cols).mapInPandas(assign, schema).groupBy("r", "c")
+            .agg(F.sum("n").alias("n"), F.sum("cost").alias("cost"), *[F.sum(f"s{i}").alias(f"s{i}") for i in range(d)])
+            .collect())
+    out = np.zeros((restarts, k, d + 2))
+    for row in sums:
+        out[row["r"], row["c"], 0] = row["n"]
+        out[row["r"], row["c"], 1] = row["cost"]
+        out[row["r"], row["c"], 2:] = [row[f"s{i}"] for i in range(d)]
+    return out
 
 
 def kmeans_restarts(df: DataFrame, cols: list[str], key: str, k: int, restarts: int, seed: int,
-                    max_iter: int = 100) -> np.ndarray:
+                    max_iter: int = 300) -> np.ndarray:
     """Centres of the best of ``restarts`` seeded k-means runs, each iterated to a fixed point.
 
-    All restarts advance together: one aggregation per Lloyd iteration assigns
-    every row for every restart and averages per (restart, cluster).  Restart r
-    starts from the k rows with the smallest seeded hash of their key.
+    All restarts advance together, one pass over the data per Lloyd iteration.
+    Restart r starts from the k rows with the smallest seeded hash of their key.
+    The final centres are the means of their clusters and every row is nearest
+    to its own cluster's centre (ties to the lower cluster).
     """
     seeded = df.select(key, *cols, F.explode(F.sequence(F.lit(0), F.lit(restarts - 1))).alias("_r"))
     starts = top_k(seeded, "_r", [F.xxhash64(F.lit(seed), F.col("_r"), F.col(key)), F.col(key)], k,
@@ -331,30 +352,31 @@ def kmeans_restarts(df: DataFrame, cols: list[str], key: str, k: int, restarts:
     centres = np.zeros((restarts, k, len(cols)))
     for row in starts:
         centres[row["_r"], row["_i"] - 1] = [row[c] for c in cols]
+    sums = _partial_sums(df, cols, centres)
     for _ in range(max_iter):
-        assigned = df.select(*cols, F.inline(F.array(*[
-            F.struct(F.lit(r).alias("r"), _nearest(cols, centres[r]).alias("c")) for r in range(restarts)])))
-        stats = assigned.groupBy("r", "c").agg(*[F.avg(c).alias(c) for c in cols]).collect()
-        new = centres.copy()
-        for row in stats:
-            new[row["r"], row["c"]] = [row[c] for c in cols]
-        if np.allclose(new, centres, rtol=1e-12, atol=1e-12):
+        counts = sums[:, :, 0:1]
+        new = np.where(counts > 0, sums[:, :, 2:] / np.where(counts > 0, counts, 1.0), centres)
+        if np.array_equal(new, centres):
             break
         centres = new
-    costs = df.agg(*[F.sum(F.least(*[_sq_distance(cols, centres[r, j]) for j in range(k)])).alias(f"r{r}")
-                     for r in range(restarts)]).first()
-    best = int(np.argmin([costs[f"r{r}"] for r in range(restarts)]))
-    return lloyd_to_fixed_point(df, cols, centres[best])
+        sums = _partial_sums(df, cols, centres)
+    best = int(np.argmin(sums[:, :, 1].sum(axis=1)))
+    return centres[best]
 
 
 def cluster_profiles(df: DataFrame, cols: list[str], key: str, k: int = 10, restarts: int = 10, seed: int = 42,
                      order_by: list[str] | None = None) -> DataFrame:
     """K-means (best seeded restart, at a fixed point) and each cluster's size and means."""
-    centres = kmeans_restarts(df, cols, key, k, restarts, seed)
-    assigned = df.withColumn("_c", _nearest(cols, centres))
-    prof = assigned.groupBy("_c").agg(F.count(F.lit(1)).alias("n"), *[F.avg(c).alias(c) for c in cols])
-    w = Window.orderBy(*(order_by or cols))
-    return prof.withColumn("cluster", (F.row_number().over(w) - 1).cast("int")).drop("_c")
+    # Every Lloyd iteration rescans the input, so keep the narrow projection in memory.
+    data = df.select(key, *cols).cache()
+    try:
+        centres = kmeans_restarts(data, cols, key, k, restarts, seed)
+        assigned = data.withColumn("_c", _nearest(cols, centres)).cache()
+        prof = assigned.groupBy("_c").agg(F.count(F.lit(1)).alias("n"), *[F.avg(c).alias(c) for c in cols])
+        w = Window.orderBy(*(order_by or cols))
+        return prof.withColumn("cluster", (F.row_number().over(w) - 1).cast("int")).drop("_c").cache()
+    finally:
+        data.unpersist()
 
 
 def audio_cluster_profiles(spark, source, k: int = 10, restarts: int = 10, seed: int = 42) -> DataFrame:
