@@ -56,7 +56,7 @@ def _dot(a, b):
 
 
 def approximate_neighbours(vectors: DataFrame, key: str, vector: str, dim: int, k: int,
-                           tables: int = 16, bits: int = 12, prefix_bits: int = 4, window: int = 16,
+                           tables: int = 24, bits: int = 12, prefix_bits: int = 4, window: int = 24,
                            seed: int = 17) -> DataFrame:
     """Up to ``k`` approximate nearest rows per row by cosine distance, with exact distances."""
     unit = vectors.select(key, vector, F.sqrt(_dot(F.col(vector), F.col(vector))).alias("_norm"))
