@@ -24,6 +24,7 @@ _BUILDERS = {
     "albums": "tessitura.plans.load:build_albums",
     "album_rejects": "tessitura.plans.load:build_album_rejects",
     "artists": "tessitura.plans.load:build_artists",
+    "audio_facts": "tessitura.plans.load:build_audio_facts",
     "audio": "tessitura.plans.load:build_audio",
     "licenses": "tessitura.plans.load:build_licenses",
     "publishers": "tessitura.plans.load:build_publishers",

@@ -203,13 +203,33 @@ def load_artists(spark, source) -> DataFrame:
 
 
 # ---------------------------------------------------------------- audio
+_SONG_SCORES = {"song_currency": "social_features_song_currency",
+                "song_hotttnesss": "social_features_song_hotttnesss"}
+_SONG_RANKS = {"song_currency_rank": "ranks_song_currency_rank",
+               "song_hotttnesss_rank": "ranks_song_hotttnesss_rank"}
+
+
+def build_audio_facts(cat: Catalog) -> DataFrame:
+    """One pass over the analysis rows of known tracks for the three narrow per-track tables.
+
+    Audio features come from the first row, song scores from the first row
+    having a score (``min_by`` skips rows whose ordering value is NULL), song
+    ranks from the last row.
+    """
+    rows = _known_audio(cat)
+    has_score = F.lit(False)
+    for c in _SONG_SCORES.values():
+        has_score = has_score | T.nan_to_null(c).isNotNull()
+    return rows.groupBy("track_id").agg(
+        F.min_by(F.struct(*[F.col(f"audio_features_{f}").alias(f) for f in AUDIO_FEATURES]), "line_no").alias("audio"),
+        F.min_by(F.struct(*[F.col(src).alias(dst) for dst, src in _SONG_SCORES.items()]),
+                 F.when(has_score, F.col("line_no"))).alias("scores"),
+        F.max_by(F.struct(*[F.col(src).alias(dst) for dst, src in _SONG_RANKS.items()]), "line_no").alias("ranks"))
+
+
 def build_audio(cat: Catalog) -> DataFrame:
-    raw = cat.raw("audio_analysis")
-    known = raw.join(known_track_ids(cat), "track_id", "left_semi")
-    first = keep_first(known, "track_id", "line_no",
-                       columns=[f"audio_features_{f}" for f in AUDIO_FEATURES])
-    return first.select("track_id", *[T.decimal_text(f"audio_features_{f}").alias(f)
-                                      for f in AUDIO_FEATURES])
+    facts = cat.table("audio_facts")
+    return facts.select("track_id", *[T.decimal_text(F.col(f"audio.{f}")).alias(f) for f in AUDIO_FEATURES])
 
 
 def audio_skipped(cat: Catalog) -> DataFrame:
@@ -307,10 +327,8 @@ def _known_audio(cat: Catalog) -> DataFrame:
 
 
 def build_song_scores(cat: Catalog) -> DataFrame:
-    cur, hot = "social_features_song_currency", "social_features_song_hotttnesss"
-    rows = _known_audio(cat).filter(T.nan_to_null(cur).isNotNull() | T.nan_to_null(hot).isNotNull())
-    first = keep_first(rows, "track_id", "line_no", columns=[cur, hot])
-    return first.select("track_id", F.col(cur).alias("song_currency"), F.col(hot).alias("song_hotttnesss"))
+    facts = cat.table("audio_facts").filter(F.col("scores").isNotNull())
+    return facts.select("track_id", *[F.col(f"scores.{c}").alias(c) for c in _SONG_SCORES])
 
 
 def load_song_scores(spark, source) -> DataFrame:
@@ -320,10 +338,7 @@ def load_song_scores(spark, source) -> DataFrame:
 
 
 def build_song_ranks(cat: Catalog) -> DataFrame:
-    cur, hot = "ranks_song_currency_rank", "ranks_song_hotttnesss_rank"
-    last = keep_last(_known_audio(cat), "track_id", "line_no", columns=[cur, hot])
-    return last.select("track_id", F.col(cur).alias("song_currency_rank"),
-                       F.col(hot).alias("song_hotttnesss_rank"))
+    return cat.table("audio_facts").select("track_id", *[F.col(f"ranks.{c}").alias(c) for c in _SONG_RANKS])
 
 
 def load_song_ranks(spark, source) -> DataFrame:
