@@ -50,13 +50,30 @@ _BUILDERS = {
 }
 
 
+# Loaded table name -> table name written by the catalogue build.
+BUILT_TABLES = {
+    "genres": "genre", "albums": "album", "album_rejects": "album_rejects", "artists": "artist",
+    "tracks": "tracks", "licenses": "license", "publishers": "publisher", "audio": "audio",
+    "credits": "artist_album_track", "credit_rejects": "credit_rejects", "track_genres": "track_genre",
+    "song_scores": "song_social_score", "song_ranks": "song_rank", "artist_scores": "artist_scores",
+    "temporal_features": "temporal_features", "audio_vectors": "temporal_features_vectors",
+    "taste_profiles": "user_fake",
+}
+
+
 class Catalog:
-    """Raw exports in ``source`` and the catalogue tables derived from them."""
+    """Raw exports in ``source`` and the catalogue tables derived from them.
+
+    With ``built`` (a folder written by the catalogue build), loaded tables are
+    read from there instead of being derived again from the raw exports.
+    """
 
-    def __init__(self, spark: SparkSession, source: str, output: str | None = None):
+    def __init__(self, spark: SparkSession, source: str, output: str | None = None,
+                 built: str | None = None):
         self.spark = spark
         self.source = source.rstrip("/")
         self.output = output if output is not None else output_dir(spark)
+        self.built = built.rstrip("/") if built else None
         self._memo: dict[str, DataFrame] = {}
 
     @classmethod
@@ -67,6 +84,8 @@ class Catalog:
         return read_table(self.spark, self.source, name)
 
     def table(self, name: str) -> DataFrame:
+        if name not in self._memo and self.built and name in BUILT_TABLES:
+            self._memo[name] = self.spark.read.parquet(f"{self.built}/{BUILT_TABLES[name]}")
         if name not in self._memo:
             module, func = _BUILDERS[name].split(":")
             self._memo[name] = getattr(importlib.import_module(module), func)(self)

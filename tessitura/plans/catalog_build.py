@@ -5,19 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tessitura.catalog import Catalog
+from tessitura.catalog import BUILT_TABLES, Catalog
 from tessitura.plans.survey import clean_answers, preferences_from_responses, survey_users_from_responses
 from tessitura.sources.tables import write_table
 
 # Output table name -> loaded table, in load order (parents before children).
-LOAD_ORDER = [
-    ("genre", "genres"), ("album", "albums"), ("album_rejects", "album_rejects"), ("artist", "artists"),
-    ("tracks", "tracks"), ("license", "licenses"), ("publisher", "publishers"), ("audio", "audio"),
-    ("artist_album_track", "credits"), ("credit_rejects", "credit_rejects"), ("track_genre", "track_genres"),
-    ("song_social_score", "song_scores"), ("song_rank", "song_ranks"), ("artist_scores", "artist_scores"),
-    ("temporal_features", "temporal_features"), ("temporal_features_vectors", "audio_vectors"),
-    ("user_fake", "taste_profiles"),
-]
+LOAD_ORDER = [(BUILT_TABLES[t], t) for t in (
+    "genres", "albums", "album_rejects", "artists", "tracks", "licenses", "publishers", "audio",
+    "credits", "credit_rejects", "track_genres", "song_scores", "song_ranks", "artist_scores",
+    "temporal_features", "audio_vectors", "taste_profiles")]
 
 
 def build_catalog(spark, source, out: str | None = None) -> DataFrame:

@@ -77,3 +77,17 @@ def test_search_and_views_run(spark, source):
     for df in (search.search_tracks(spark, cat), search.suggest_names(spark, cat), views.track_features(spark, cat),
                users.playlist_details(spark, cat), search.catalog_stats(spark, cat)):
         df.collect()
+
+
+def test_queries_over_a_built_catalog_match(spark, data_dir, scratch_dir):
+    from tessitura.plans import catalog_build
+
+    source = os.path.join(data_dir, "sf0.001")
+    out = os.path.join(scratch_dir, "built")
+    counts = {r.table_name: r.rows for r in catalog_build.build_catalog(spark, source, out=out).collect()}
+    assert counts["tracks"] == Catalog(spark, source).table("tracks").count()
+    built = Catalog(spark, source, built=out)
+    fresh = Catalog(spark, source)
+    a = sorted(tuple(r) for r in browse.track_details(spark, built).collect())
+    b = sorted(tuple(r) for r in browse.track_details(spark, fresh).collect())
+    assert a == b
