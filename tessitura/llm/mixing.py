@@ -12,7 +12,7 @@ from operator import add
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import HashingTF, RegexTokenizer
+from pyspark.ml.feature import CountVectorizer, RegexTokenizer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,7 +21,8 @@ from tessitura.llm.scratch import Scratch
 
 #: At most so many labelled documents are used to learn the classifier, chosen by hash.
 TRAIN_DOCS = 8000
-FEATURES = 1 << 13
+#: The most common words of the labelled documents, each in at least this share of them, are the features.
+MOST_WORDS, LEAST_DOCS = 1 << 13, 0.003
 #: The fit ends when all domains are within this share of the corpus's tokens, or no longer get closer.
 TOLERANCE = 1e-3
 DOMAINS = ("plain", "good", "toxic")
@@ -45,7 +46,7 @@ def learn_domains(docs: DataFrame, labels: DataFrame, train_docs: int = TRAIN_DO
         return None
     return Pipeline(stages=[
         RegexTokenizer(inputCol="text", outputCol="words", pattern=r"[\s\p{Punct}]+"),
-        HashingTF(inputCol="words", outputCol="features", numFeatures=FEATURES, binary=True),
+        CountVectorizer(inputCol="words", outputCol="features", vocabSize=MOST_WORDS, minDF=LEAST_DOCS, binary=True),
         LogisticRegression(maxIter=40, regParam=0.02, family="multinomial"),
     ]).fit(known)
 
