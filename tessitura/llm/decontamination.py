@@ -61,7 +61,7 @@ def contamination(docs: DataFrame, items: DataFrame, window: int = WINDOW_WORDS,
     as sorted strings) and contaminated.  Rows with equal doc_id and text get equal results.
     """
     scratch = Scratch(docs.sparkSession)
-    counts = group_counts(docs, _words(F.col("text")))
+    counts = group_counts(docs, F.transform(_words(F.col("text")), lambda w: F.xxhash64(w)))
     windows = scratch.save(_windows(items, counts, window))
     bits, around = _filter(windows), window - 1
     worded = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), _words(F.col("text")).alias("words"))

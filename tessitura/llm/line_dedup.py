@@ -1,8 +1,8 @@
 """Removing lines that repeat, or nearly repeat, an earlier line anywhere in a corpus.
 
-Lines are compared as sets of words by their Jaccard similarity.  The join is exact: with a common
-order of all words, two sets of similarity t or more must share a word among the first
-``n - ceil(t * n) + 1`` words of each.  With the rarest words first, few other lines share one.
+Lines are compared as sets of tokens, their runs of five words, by Jaccard similarity.  The join is exact: with a
+common order of all tokens, two sets of similarity t or more must share one among the first
+``n - ceil(t * n) + 1`` tokens of each.  With the rarest tokens first, few other lines share one.
 """
 
 from __future__ import annotations
@@ -11,19 +11,17 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessitura.llm.scratch import Scratch
-from tessitura.llm.words import constant_array, group_counts, word_group, words_between
+from tessitura.llm.words import constant_array, group_counts, hash_group, once, words_between
 
 SIMILARITY = 0.8
+TOKEN_WORDS = 5
 SPACES = r"[ \t-\r]+"
 
 
-def _words(line: Column) -> Column:
-    return F.array_distinct(words_between(F.lower(line), SPACES))
-
-
-def _identity(text: Column) -> Column:
-    """128 bits that stand for a text."""
-    return F.struct(F.xxhash64(text).alias("h1"), F.xxhash64(text, F.lit(1)).alias("h2"))
+def _tokens(line: Column) -> Column:
+    """Hashes of the line's different runs of five words; a shorter line is one run."""
+    return F.array_distinct(once(words_between(F.lower(line), SPACES), lambda words: F.transform(
+        F.sequence(F.lit(1), F.greatest(F.size(words) - (TOKEN_WORDS - 1), F.lit(1))), lambda i: F.xxhash64(F.slice(words, i, TOKEN_WORDS)))))
 
 
 def _prefix_length(n: Column, similarity: float) -> Column:
@@ -31,34 +29,30 @@ def _prefix_length(n: Column, similarity: float) -> Column:
 
 
 def similar_lines(lines: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
-    """Pairs of different lines whose word sets have at least the given Jaccard similarity.
+    """Pairs of different lines whose token sets have at least the given Jaccard similarity.
 
-    ``lines`` has columns ``id`` (of a type that can be ordered), ``at`` (likewise, the place of the
-    line) and ``line``, one row per different line.  Returns ``first`` and ``later``, the ids of the line with
-    the smaller and the larger place.  Lines without words are similar to none.
+    ``lines`` has columns ``h1`` and ``h2``, which together tell lines apart, and ``line``, with a word
+    at least; one row per different line.  Returns h1, h2 of one line and g1, g2 of the other.
     """
-    counts = constant_array(group_counts(lines, words_between(F.lower("line"), SPACES)))
-    by_rarity = F.array_sort(F.transform(
-        _words(F.col("line")), lambda w: F.struct(F.get(counts, word_group(w)).alias("seen"), F.xxhash64(w).alias("word"))))
-    sets = lines.select("id", "at", by_rarity.alias("words")).withColumn("n", F.size("words"))
-    prefixes = (sets.where("n > 0")
-                .select("id", "at", "n", F.slice("words", F.lit(1), _prefix_length(F.col("n"), similarity)).alias("words"))
-                .select("id", "at", "n", F.posexplode("words").alias("i", "w"))
-                .select("id", "at", "n", "i", F.col("w.word").alias("word")))
+    tokens = lines.select("h1", "h2", _tokens(F.col("line")).alias("tokens"))
+    counts = constant_array(group_counts(tokens, "tokens"))
+    # The count in the highest bits makes numeric order the order of rarity.
+    ranked = F.transform("tokens", lambda t: F.shiftleft(F.get(counts, hash_group(t)).cast("long"), 56).bitwiseOR(F.shiftrightunsigned(t, 8)))
+    sets = tokens.select("h1", "h2", F.size("tokens").alias("n"), F.sort_array(ranked).alias("ranked"))
+    prefixes = sets.select("h1", "h2", "n", F.posexplode_outer(F.slice("ranked", F.lit(1), _prefix_length(F.col("n"), similarity))).alias("i", "token"))
     a, b = prefixes.alias("a"), prefixes.alias("b")
     n_a, n_b = F.col("a.n"), F.col("b.n")
-    left = F.least(n_a - F.col("a.i"), n_b - F.col("b.i"))  # words that can still be shared from here on
-    possible = ((F.col("a.word") == F.col("b.word")) & (F.col("a.at") < F.col("b.at"))
+    shared = F.least("a.i", "b.i") + F.least(n_a - F.col("a.i"), n_b - F.col("b.i"))  # at most
+    possible = ((F.col("a.token") == F.col("b.token")) & (F.struct("a.h1", "a.h2") < F.struct("b.h1", "b.h2"))
                 & (F.least(n_a, n_b) >= F.greatest(n_a, n_b) * similarity - 1e-9)
-                & ((left + F.least("a.i", "b.i")) * (1 + similarity) >= (n_a + n_b) * similarity - 1e-9))
-    pairs = a.join(b, possible).select(F.col("a.id").alias("first"), F.col("b.id").alias("later")).distinct()
-    text = lines.select("id", "line")
-    both = (pairs.join(text.toDF("first", "first_line"), "first").join(text.toDF("later", "later_line"), "later"))
-    x, y = _words(F.col("first_line")), _words(F.col("later_line"))
-    shared = F.size(F.array_intersect(x, y))
-    return (both.select("first", "later", shared.alias("shared"), (F.size(x) + F.size(y)).alias("total"))
-            .where(F.col("shared") >= (F.col("total") - F.col("shared")) * similarity - 1e-9)
-            .select("first", "later"))
+                & (shared * (1 + similarity) >= (n_a + n_b) * similarity - 1e-9))
+    pairs = a.join(b, possible).select("a.h1", "a.h2", F.col("b.h1").alias("g1"), F.col("b.h2").alias("g2")).distinct()
+    both = pairs.join(lines.select("h1", "h2", "line"), ["h1", "h2"]).join(
+        lines.select(F.col("h1").alias("g1"), F.col("h2").alias("g2"), F.col("line").alias("other")), ["g1", "g2"])
+    x, y = _tokens(F.col("line")), _tokens(F.col("other"))
+    alike = once(F.struct(x.alias("x"), y.alias("y")), lambda s: F.size(F.array_intersect(s.x, s.y)) >= (
+        F.size(F.array_union(s.x, s.y)) * similarity - 1e-9))
+    return both.where(alike).select("h1", "h2", "g1", "g2")
 
 
 def remove_repeated_lines(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
@@ -74,17 +68,21 @@ def remove_repeated_lines(docs: DataFrame, similarity: float = SIMILARITY) -> Da
     scratch = Scratch(docs.sparkSession)
     rows = docs.select(F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("doc"),
                        F.col("doc_id").alias("d"), F.xxhash64("text").alias("t"))
-    lines = (rows.select("d", "t", F.posexplode(F.split("doc.text", "\n")).alias("i", "line"))
-             .where(F.col("line").rlike(r"[^ \t-\r]"))
-             .select(F.struct("d", "t", "i").alias("at"), _identity(F.col("line")).alias("id"), "line"))
-    firsts = scratch.save(lines.groupBy("id").agg(F.min_by("line", "at").alias("line"), F.min("at").alias("at")))
-    resembling = scratch.save(similar_lines(firsts, similarity).select(F.col("later").alias("id")).distinct())
-    kept = (firsts.select("id", "at").join(resembling, "id", "left_anti")
-            .select("id", F.col("at").alias("kept_at")))
-    removed = (lines.select("id", "at").join(kept, "id", "left")
-               .where("kept_at is null or at != kept_at")
-               .groupBy(F.col("at.d").alias("r"), F.col("at.t").alias("rt"))
-               .agg(F.collect_set("at.i").alias("removed")))
+    line = F.col("line")
+    lines = (rows.select("d", "t", F.posexplode_outer(F.split("doc.text", "\n")).alias("i", "line")).where(line.rlike(r"[^ \t-\r]"))
+             .select("d", "t", "i", F.xxhash64(line).alias("h1"), F.xxhash64(line, F.lit(1)).alias("h2"), "line"))
+    place = F.struct("d", "t", "i")
+    firsts = scratch.save(lines.groupBy("h1", "h2").agg(F.min_by("line", place).alias("line"), F.min(place).alias("at")))
+    links = scratch.save(similar_lines(firsts, similarity))
+    places = firsts.select("h1", "h2", "at")
+    ordered = (links.join(places, ["h1", "h2"])
+               .join(places.toDF("g1", "g2", "other"), ["g1", "g2"]))
+    later = F.col("at") > F.col("other")
+    resembling = ordered.select(F.when(later, F.col("h1")).otherwise(F.col("g1")).alias("h1"),
+                                F.when(later, F.col("h2")).otherwise(F.col("g2")).alias("h2")).distinct()
+    kept = places.join(resembling, ["h1", "h2"], "left_anti")
+    removed = (lines.drop("line").join(kept, ["h1", "h2"], "left").where(F.col("at").isNull() | (place != F.col("at")))
+               .groupBy(F.col("d").alias("r"), F.col("t").alias("rt")).agg(F.collect_set("i").alias("removed")))
     found = rows.join(removed, F.col("d").eqNullSafe(F.col("r")) & (F.col("t") == F.col("rt")), "left")
     left = F.array_join(F.filter(F.split("doc.text", "\n"), lambda _, i: ~F.array_contains("removed", i)), "\n")
     return found.select(

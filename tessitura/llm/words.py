@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -21,9 +23,18 @@ def lower_ascii(text: Column) -> Column:
     return F.when(plain, F.lower(text)).otherwise(F.translate(text, UPPER, UPPER.lower()))
 
 
+def hash_group(hashed: Column) -> Column:
+    """The number of the group in which a word, or whatever has this hash, is counted."""
+    return hashed.bitwiseAND(WORD_GROUPS - 1).cast("int")
+
+
 def word_group(word: Column) -> Column:
-    """The number of the group in which a word is counted."""
-    return F.xxhash64(word).bitwiseAND(WORD_GROUPS - 1).cast("int")
+    return hash_group(F.xxhash64(word))
+
+
+def once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with the value computed once, even where ``use`` needs it for each item of an array."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
 
 
 def constant_array(values: list[int]) -> Column:
@@ -31,14 +42,14 @@ def constant_array(values: list[int]) -> Column:
     return F.split(F.lit(",".join(map(str, values))), ",").cast("array<int>")
 
 
-def group_counts(table: DataFrame, words: Column) -> list[int]:
-    """How often the words of each group occur in the table, as a list of WORD_GROUPS numbers.
+def group_counts(table: DataFrame, hashes: Column | str) -> list[int]:
+    """How often the hashes of each group occur in an array column, as a list of WORD_GROUPS numbers.
 
-    The numbers are halves of powers of two (twice the binary logarithm), which is enough to
-    order words by rarity and keeps the list small in a query plan.
+    The numbers are twice the binary logarithms of the counts, which is enough to order words by
+    rarity and keeps the list small in a query plan.
     """
-    counted = (table.select(F.explode(words).alias("word"))
-               .groupBy(word_group(F.col("word")).alias("g")).count().collect())
+    # Unlike explode, explode_outer doesn't make Spark compute the array twice, to drop empty ones first.
+    counted = table.select(F.explode_outer(hashes).alias("h")).where("h is not null").groupBy(hash_group(F.col("h")).alias("g")).count().collect()
     counts = [0] * WORD_GROUPS
     for group, n in counted:
         counts[group] = (n * n).bit_length()
