@@ -46,7 +46,12 @@ def similar_lines(lines: DataFrame, similarity: float = SIMILARITY) -> DataFrame
     possible = ((F.col("a.token") == F.col("b.token")) & (F.struct("a.h1", "a.h2") < F.struct("b.h1", "b.h2"))
                 & (F.least(n_a, n_b) >= F.greatest(n_a, n_b) * similarity - 1e-9)
                 & (shared * (1 + similarity) >= (n_a + n_b) * similarity - 1e-9))
-    pairs = a.join(b, possible).select("a.h1", "a.h2", F.col("b.h1").alias("g1"), F.col("b.h2").alias("g2")).distinct()
+    # Tokens shared beyond the prefixes are all behind one of them, so most pairs need several in front.
+    behind = F.greatest(n_a - _prefix_length(n_a, similarity), n_b - _prefix_length(n_b, similarity))
+    needed = F.ceil((n_a + n_b) * (similarity / (1 + similarity)) - 1e-9) - behind
+    pairs = (a.join(b, possible)
+             .select("a.h1", "a.h2", F.col("b.h1").alias("g1"), F.col("b.h2").alias("g2"), needed.alias("needed"))
+             .groupBy("h1", "h2", "g1", "g2", "needed").count().where("count >= needed").drop("count", "needed"))
     both = pairs.join(lines.select("h1", "h2", "line"), ["h1", "h2"]).join(
         lines.select(F.col("h1").alias("g1"), F.col("h2").alias("g2"), F.col("line").alias("other")), ["g1", "g2"])
     x, y = _tokens(F.col("line")), _tokens(F.col("other"))
