@@ -16,7 +16,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -119,9 +119,9 @@ def remove_repeated_strings(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     asked = scratch.save(compared.groupBy("d", "t").agg(F.collect_list(F.struct("first", "last", "n")).alias("asked")))
     same = F.col("a.d").eqNullSafe(F.col("b.d")) & (F.col("a.t") == F.col("b.t"))
     texts = rows.alias("a").join(asked.alias("b"), same).select("a.d", "a.t", "text", "asked").dropDuplicates(["d", "t"])
-    windows = scratch.save(texts.mapInArrow(_windows(length), "d long, t long, start int, window binary"))
-    again = windows.groupBy("window").agg(F.count("*").alias("n")).where("n > 1").select("window")
-    loose = windows.join(again, "window").select("d", "t", F.col("start").alias("first"), (F.col("start") + length).alias("end"))
+    windows = texts.mapInArrow(_windows(length), "d long, t long, start int, window binary")
+    loose = (windows.withColumn("n", F.count("*").over(Window.partitionBy("window"))).where("n > 1")
+             .select("d", "t", F.col("start").alias("first"), (F.col("start") + length).alias("end")))
     whole = (found.join(contents.where("n > 1").select("anchor", "digest"), ["anchor", "digest"])
              .select("d", "t", "first", (F.col("last") + length).alias("end")))
     spans = whole.unionByName(loose).groupBy("d", "t").agg(F.collect_set(F.struct("first", "end")).alias("spans"))
