@@ -25,10 +25,10 @@ RICH_TEXT_TAGS = (
     "p br div span b i u em strong ul a li font table tbody tr thead td font-face "
     "center iframe col img h4 h3 h2 ol sup blockquote hr w m xml"
 ).split()
-_RICH_TEXT_PASS_ONE = (
-    r"(?i)<\s*/?\s*(" + "|".join(RICH_TEXT_TAGS) + r")\b[^>]*>|[\t\n\]+*]"
-)
-_RICH_TEXT_PASS_TWO = r"</?p[^>]*>"
+# One of these tags, opening or closing, or a character that descriptions don't keep.
+_KNOWN_TAG = "(?i)<[/\\s]*(?:%s)(?![A-Za-z0-9_])[^>]*>" % "|".join(RICH_TEXT_TAGS)
+_DROPPED_CHARACTERS = r"[\]+*\t\n]"
+_ANY_P_TAG = "</?p[^>]*>"
 
 # Tag patterns of the two string cleaners: tracks use the first, artists the second.
 TRACK_TAG_PATTERN = r"<[^<>]*>"
@@ -65,8 +65,8 @@ def clean_string(c, pattern: str = TRACK_TAG_PATTERN) -> Column:
 
 def clean_rich_text(c) -> Column:
     """Description cleaning: NULL to '', listed tags and stray characters removed."""
-    once = F.regexp_replace(F.coalesce(col_of(c), F.lit("")), _RICH_TEXT_PASS_ONE, "")
-    return F.regexp_replace(once, _RICH_TEXT_PASS_TWO, "")
+    once = F.regexp_replace(F.coalesce(col_of(c), F.lit("")), f"{_KNOWN_TAG}|{_DROPPED_CHARACTERS}", "")
+    return F.regexp_replace(once, _ANY_P_TAG, "")
 
 
 def integer_text(c, type_: str = "bigint") -> Column:

@@ -6,9 +6,8 @@ anchored on its first ``n``-gram, so candidates come from an equi-join on the
 gram and are then verified with the exact predicate.  This replaces a
 terms-by-texts nested-loop join, whose cost grows with the product of the two.
 
-Terms shorter than ``n``, and ``LIKE`` patterns whose first ``n`` characters
-hold a wildcard, cannot be anchored; they are matched with a nested loop, whose
-size is checked first.
+The anchor is the start of the term's longest piece without wildcards.  Shorter pieces are
+anchored on one to three characters; only terms without any literal character match every text.
 """
 
 from __future__ import annotations
@@ -17,7 +16,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 GRAM = 4
-NESTED_LOOP_TERM_LIMIT = 10_000
 
 
 def _grams(text: Column, n: int) -> Column:
@@ -41,18 +39,14 @@ def substring_join(terms: DataFrame, texts: DataFrame, text_col: str, term_col:
     ``LIKE`` pattern in which ``%`` and ``_`` are wildcards.
     """
     terms = terms.select(term_col).distinct()
-    prefix = F.lower(F.substring(F.col(term_col), 1, n))
-    anchorable = F.length(F.col(term_col)) >= n
-    if not literal:
-        anchorable = anchorable & ~prefix.rlike(r"[%_\\]")
-    keyed = terms.withColumn("_anchor", anchorable)
-    anchored = keyed.filter("_anchor").select(term_col, prefix.alias("_gram"))
-    index = texts.filter(F.col(text_col).isNotNull()).withColumn("_gram", F.explode(_grams(F.col(text_col), n)))
-    matched = (index.join(anchored, "_gram")
-               .filter(_predicate(F.col(text_col), F.col(term_col), literal))
-               .drop("_gram"))
-    loose = keyed.filter(~F.col("_anchor")).select(term_col)
-    if loose.limit(NESTED_LOOP_TERM_LIMIT + 1).count() > NESTED_LOOP_TERM_LIMIT:
-        raise ValueError("too many search terms that cannot be anchored on an n-gram")
-    rest = texts.join(F.broadcast(loose), _predicate(F.col(text_col), F.col(term_col), literal))
-    return matched.unionByName(rest)
+    pieces = F.array(F.col(term_col)) if literal else F.split(term_col, r"[%_\\]")
+    longest = F.array_max(F.transform(pieces, lambda p: F.struct(F.length(p).alias("n"), p.alias("piece"))))["piece"]
+    keyed = terms.select(term_col, F.lower(F.substring(longest, 1, n)).alias("_gram"))
+    texts = texts.filter(F.col(text_col).isNotNull())
+    found = _predicate(F.col(text_col), F.col(term_col), literal)
+    matched = texts.withColumn("_gram", F.explode(_grams(F.col(text_col), n))).join(
+        keyed.filter(F.length("_gram") == n), "_gram").filter(found)
+    short_grams = F.array_distinct(F.flatten(F.array(F.array(F.lit("")), *(_grams(F.col(text_col), size) for size in range(1, n)))))
+    matched_short = texts.withColumn("_gram", F.explode(short_grams)).join(
+        keyed.filter(F.length("_gram") < n), "_gram").filter(found)
+    return matched.unionByName(matched_short).drop("_gram")

@@ -13,7 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tessitura.catalog import Catalog
+from tessitura.catalog import BUILT_TABLES, Catalog
 from tessitura.functions.text import comma_integers, integer_text, is_blank, trim_space
 from tessitura.plans.load import TEMPORAL_COLUMNS, known_track_ids
 from tessitura.plans.survey import DEFAULT_AS_OF
@@ -49,8 +49,12 @@ def refresh_child_counts(spark, source) -> DataFrame:
         F.coalesce("counted", F.lit(0)).cast("bigint").alias("counted"))
     out = albums.unionByName(playlists)
     if cat.output:
-        cat.publish("album_counts_refreshed", albums)
-        cat.publish("playlist_counts_refreshed", playlists)
+        for kind, name, table, key, column in (
+                ("album", BUILT_TABLES["albums"], cat.table("albums"), "album_id", "album_tracks"),
+                ("playlist", "playlist_header", cat.raw("playlist_header"), "playlist_id", "playlist_num_tracks")):
+            counted = out.filter(F.col("parent_type") == kind).select(F.col("parent_id").alias(key), "counted")
+            new = F.col("counted").cast(table.schema[column].dataType)
+            cat.publish(name, table.join(counted, key).withColumn(column, new).select(*table.columns))
     return out
 
 
@@ -232,13 +236,10 @@ def delete_unplayable_tracks(spark, source) -> DataFrame:
     ]
     if cat.output:
         gone = removed.select("track_id")
-        for name, table, key in (("tracks", "tracks", "track_id"), ("track_genre", "track_genres", "track_id"),
-                                 ("license", "licenses", "track_id"), ("publisher", "publishers", "publisher_id"),
-                                 ("song_social_score", "song_scores", "track_id"),
-                                 ("song_rank", "song_ranks", "track_id"), ("audio", "audio", "track_id"),
-                                 ("audio_vectors", "audio_vectors", "track_id"),
-                                 ("artist_album_track", "credits", "track_id")):
-            cat.publish(name, cat.table(table).join(gone.withColumnRenamed("track_id", key), key, "left_anti"))
+        for table in ("tracks", "track_genres", "licenses", "publishers", "song_scores", "song_ranks", "audio",
+                      "temporal_features", "audio_vectors", "track_vectors", "credits"):
+            key = "publisher_id" if table == "publishers" else "track_id"
+            cat.publish(BUILT_TABLES.get(table, table), cat.table(table).join(gone.withColumnRenamed("track_id", key), key, "left_anti"))
         cat.publish("playlist_entry", cat.raw("playlist_entry").join(gone, "track_id", "left_anti"))
         state = cat.table("reaction_state")
         cat.publish("user_reaction", state.join(
@@ -250,7 +251,8 @@ def delete_unplayable_tracks(spark, source) -> DataFrame:
             .filter(F.col("_gone").isNull())
             .groupBy("favorite_id").agg(F.array_sort(F.collect_list(F.struct("pos", "part"))).alias("_p")))
         rebuilt = elements.select("favorite_id", F.array_join(F.transform("_p", lambda s: s["part"]), ",").alias("_new"))
-        fav = cat.raw("favorite_list").join(rebuilt.join(fav_hits, "favorite_id"), "favorite_id", "left")
+        changed = fav_hits.join(rebuilt, "favorite_id", "left").withColumn("_new", F.coalesce("_new", F.lit("")))
+        fav = cat.raw("favorite_list").join(changed, "favorite_id", "left")
         cat.publish("favorite", fav.withColumn("user_favorite_tracks", F.when(F.col("_removed").isNotNull(), F.col("_new"))
                                                .otherwise(F.col("user_favorite_tracks"))).drop("_new", "_removed"))
     return _summary(parts, "rows_removed")

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tessitura.catalog import Catalog
+from tessitura.catalog import BUILT_TABLES, Catalog
 from tessitura.functions.text import is_blank, trim_space
 
 TARGET_TYPES = ("track", "album", "artist")
@@ -161,7 +161,7 @@ def favorite_counters(spark, source) -> DataFrame:
                                       ("artist", "artists", "artist_id", "artist_favorites")):
             upd = updated.filter(F.col("target_type") == kind).select(F.col("target_id").alias(key), "final_count")
             base = cat.table(table).join(upd, key, "left")
-            cat.publish(table, base.withColumn(col, F.coalesce("final_count", col)).drop("final_count"))
+            cat.publish(BUILT_TABLES[table], base.withColumn(col, F.coalesce("final_count", col)).drop("final_count"))
     return df
 
 

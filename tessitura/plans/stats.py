@@ -11,11 +11,12 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
+from pyspark.ml.clustering import KMeans
+from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tessitura.catalog import Catalog
-from tessitura.operators.rows import top_k
 
 AUDIO_PCA_FEATURES = ["acousticness", "danceability", "energy", "instrumentalness", "speechiness", "tempo"]
 ENGAGEMENT_FEATURES = ["track_listens", "track_favorites", "track_interest"]
@@ -24,7 +25,6 @@ CLUSTER_FEATURES = ["instrumentalness", "energy", "tempo"]
 DURATION_CLASSES = [(0, 150, "Short (<2:30)"), (150, 210, "Medium (2:30–3:30)"),
                     (210, 270, "Long (3:30–4:30)"), (270, 600, "Very long (>4:30)")]
 LISTENS_CLASSES = ["Few listens", "Moderate listens", "Popular", "Very popular"]
-MAX_GRID_VALUES = 10_000
 
 
 # ---------------------------------------------------------------- outliers and box plots
@@ -134,12 +134,7 @@ def decade_genre_counts(spark, source) -> DataFrame:
     rows = tracks.select((F.floor(F.year("track_date_recorded") / 10) * 10).cast("int").alias("decade"),
                          F.col("track_genre_top").alias("genre"))
     counts = rows.groupBy("decade", "genre").agg(F.count(F.lit(1)).alias("tracks"))
-    genres = [r[0] for r in counts.select("genre").distinct().limit(MAX_GRID_VALUES + 1).collect()]
-    if len(genres) > MAX_GRID_VALUES:
-        raise ValueError("too many genres for a zero-filled grid")
-    grid = counts.select("decade").distinct().select(
-        "decade", F.explode(F.array(*[F.lit(g) for g in sorted(genres)]) if genres else F.array().cast("array<string>"))
-        .alias("genre"))
+    grid = counts.select("decade").distinct().crossJoin(counts.select("genre").distinct())
     return grid.join(counts, ["decade", "genre"], "left").select(
         "decade", "genre", F.coalesce("tracks", F.lit(0)).cast("bigint").alias("tracks"))
 
@@ -337,31 +332,23 @@ def _partial_sums(df: DataFrame, cols: list[str], centres: np.ndarray) -> np.nda
     return out
 
 
-def kmeans_restarts(df: DataFrame, cols: list[str], key: str, k: int, restarts: int, seed: int,
-                    max_iter: int = 300) -> np.ndarray:
-    """Centres of the best of ``restarts`` seeded k-means runs, each iterated to a fixed point.
+def kmeans_restarts(df: DataFrame, cols: list[str], key: str, k: int, restarts: int, seed: int) -> np.ndarray:
+    """Centres of the best of ``restarts`` seeded k-means runs, moved on to a fixed point.
 
-    All restarts advance together, one pass over the data per Lloyd iteration.
-    Restart r starts from the k rows with the smallest seeded hash of their key.
-    The final centres are the means of their clusters and every row is nearest
-    to its own cluster's centre (ties to the lower cluster).
+    Spark's k-means stops when centres move little.  Exact passes then go on until no centre
+    moves at all: every row is nearest to the mean of its own cluster.
     """
-    seeded = df.select(key, *cols, F.explode(F.sequence(F.lit(0), F.lit(restarts - 1))).alias("_r"))
-    starts = top_k(seeded, "_r", [F.xxhash64(F.lit(seed), F.col("_r"), F.col(key)), F.col(key)], k,
-                   rank_col="_i").collect()
-    centres = np.zeros((restarts, k, len(cols)))
-    for row in starts:
-        centres[row["_r"], row["_i"] - 1] = [row[c] for c in cols]
-    sums = _partial_sums(df, cols, centres)
-    for _ in range(max_iter):
-        counts = sums[:, :, 0:1]
-        new = np.where(counts > 0, sums[:, :, 2:] / np.where(counts > 0, counts, 1.0), centres)
-        if np.array_equal(new, centres):
-            break
-        centres = new
+    points = VectorAssembler(inputCols=cols, outputCol="features").transform(df).select("features").cache()
+    fits = [KMeans(k=k, seed=seed + r, maxIter=40).fit(points) for r in range(restarts)]
+    points.unpersist()
+    centres = np.array([min(fits, key=lambda fit: fit.summary.trainingCost).clusterCenters()])
+    while True:
         sums = _partial_sums(df, cols, centres)
-    best = int(np.argmin(sums[:, :, 1].sum(axis=1)))
-    return centres[best]
+        counts = sums[:, :, 0:1]
+        moved = np.where(counts > 0, sums[:, :, 2:] / np.where(counts > 0, counts, 1.0), centres)
+        if np.allclose(moved, centres, rtol=1e-12, atol=0):
+            return moved[0]
+        centres = moved
 
 
 def cluster_profiles(df: DataFrame, cols: list[str], key: str, k: int = 10, restarts: int = 10, seed: int = 42,

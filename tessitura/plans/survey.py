@@ -178,4 +178,6 @@ def preferences_from_responses(responses: DataFrame) -> DataFrame:
 def survey_user_preferences(spark, source) -> DataFrame:
     """Each survey user's platforms, listening time slots and languages from free text."""
     cat = Catalog.of(spark, source)
-    return cat.publish("survey_user_preferences", preferences_from_responses(cat.raw("survey_response")))
+    preferences = preferences_from_responses(cat.raw("survey_response"))
+    cat.publish("survey_users", cat.table("survey_users").join(preferences, "user_id", "left"))
+    return preferences

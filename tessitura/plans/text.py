@@ -78,14 +78,23 @@ def embed_missing(df: DataFrame, text_col: str, vector_col: str,
     return done.unionByName(todo.mapInPandas(encode, schema))
 
 
+def latest_embeddings(cat: Catalog) -> tuple[str, int]:
+    """Folder of the written embeddings and the number of its last complete version (0: none yet)."""
+    path, version = f"{cat.output}/artist_embeddings", 0
+    hadoop = cat.spark._jvm.org.apache.hadoop.fs
+    store = hadoop.Path(path).getFileSystem(cat.spark.sparkContext._jsc.hadoopConfiguration())
+    while store.exists(hadoop.Path(f"{path}/{version + 1}/_SUCCESS")):
+        version += 1
+    return path, version
+
+
 def build_artist_embeddings(cat: Catalog) -> DataFrame:
     texts = artist_texts(cat.table("artists"))
     previous = None
     if cat.output:
-        try:
-            previous = cat.spark.read.parquet(f"{cat.output}/artist_embeddings").select("artist_id", "artist_embedding")
-        except Exception:
-            previous = None
+        path, version = latest_embeddings(cat)
+        if version:
+            previous = cat.spark.read.parquet(f"{path}/{version}").select("artist_id", "artist_embedding")
     if previous is not None:
         texts = texts.join(previous, "artist_id", "left")
     return embed_missing(texts, "text", "artist_embedding")
@@ -96,9 +105,9 @@ def embed_missing_artists(spark, source) -> DataFrame:
     cat = Catalog.of(spark, source)
     df = build_artist_embeddings(cat)
     if cat.output:
-        path = f"{cat.output}/artist_embeddings_next"
-        df.write.mode("overwrite").parquet(path)
-        return spark.read.parquet(path)
+        path, version = latest_embeddings(cat)
+        df.write.parquet(f"{path}/{version + 1}")
+        return spark.read.parquet(f"{path}/{version + 1}")
     return df
 
 

@@ -37,7 +37,8 @@ def write_csv(df: DataFrame, path: str, null_value: str = "NULL", quote_all: boo
               mode: str = "overwrite") -> str:
     """UTF-8 CSV with a header line, every field quoted, inner quotes doubled, a NULL token."""
     (_csv_ready(df).write.mode(mode).option("header", True).option("quoteAll", quote_all)
-     .option("escape", '"').option("nullValue", null_value).option("encoding", "UTF-8").csv(path))
+     .option("escape", '"').option("nullValue", null_value).option("encoding", "UTF-8")
+     .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(path))
     return path
 
 
