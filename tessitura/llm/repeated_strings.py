@@ -67,11 +67,11 @@ def _found_blocks(length: int):
                     first, last, anchor = blocks(data, length)
                     rows.append(np.full(len(first), row))
                     firsts.append(first), lasts.append(last), anchors.append(anchor)
-                    digests += [xxhash.xxh3_128_digest(data[a:b + length]) for a, b in zip(first.tolist(), last.tolist())]
+                    digests += [xxhash.xxh3_64_intdigest(data[a:b + length]) for a, b in zip(first.tolist(), last.tolist())]
                 at = pa.array(np.concatenate(rows))
                 yield pa.RecordBatch.from_arrays(
                     [piece.column(0).take(at), piece.column(1).take(at), pa.array(np.concatenate(firsts), pa.int32()),
-                     pa.array(np.concatenate(lasts), pa.int32()), pa.array(np.concatenate(anchors)), pa.array(digests, pa.binary())],
+                     pa.array(np.concatenate(lasts), pa.int32()), pa.array(np.concatenate(anchors)), pa.array(np.array(digests, np.uint64).view(np.int64))],
                     ["d", "t", "first", "last", "anchor", "digest"])
     return found
 
@@ -84,9 +84,10 @@ def _windows(length: int):
                 data = text.encode("utf-8", "replace")
                 for part in range(0, len(asked), 200):
                     starts = [s for a in asked[part:part + 200] for s in range(a["first"], a["last"] + 1)]
+                    digests = np.frombuffer(b"".join([xxhash.xxh3_128_digest(data[s:s + length])[:12] for s in starts]), "<i4").reshape(-1, 3)
                     yield pa.RecordBatch.from_arrays(
                         [pa.array([doc] * len(starts), pa.int64()), pa.array([same] * len(starts), pa.int64()), pa.array(starts, pa.int32()),
-                         pa.array([xxhash.xxh3_128_digest(data[s:s + length]) for s in starts], pa.binary())], ["d", "t", "start", "window"])
+                         pa.array(np.ascontiguousarray(digests[:, :2]).view(np.int64).ravel()), pa.array(digests[:, 2])], ["d", "t", "start", "w1", "w2"])
     return windows
 
 
@@ -111,7 +112,7 @@ def remove_repeated_strings(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     """
     scratch = Scratch(docs.sparkSession)
     rows = docs.select(F.col("doc_id").cast("long").alias("d"), F.xxhash64("text").alias("t"), "text")
-    found = scratch.save(rows.mapInArrow(_found_blocks(length), "d long, t long, first int, last int, anchor long, digest binary"))
+    found = scratch.save(rows.mapInArrow(_found_blocks(length), "d long, t long, first int, last int, anchor long, digest long"))
     contents = scratch.save(found.groupBy("anchor", "digest").agg(
         F.count("*").alias("n"), F.min(F.struct("d", "t", "first", "last")).alias("one")))
     varied = contents.groupBy("anchor").agg(F.count("*").alias("contents"), F.min("n").alias("fewest")).where("contents > 1 and fewest = 1")
@@ -119,8 +120,8 @@ def remove_repeated_strings(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     asked = scratch.save(compared.groupBy("d", "t").agg(F.collect_list(F.struct("first", "last", "n")).alias("asked")))
     same = F.col("a.d").eqNullSafe(F.col("b.d")) & (F.col("a.t") == F.col("b.t"))
     texts = rows.alias("a").join(asked.alias("b"), same).select("a.d", "a.t", "text", "asked").dropDuplicates(["d", "t"])
-    windows = texts.mapInArrow(_windows(length), "d long, t long, start int, window binary")
-    loose = (windows.withColumn("n", F.count("*").over(Window.partitionBy("window"))).where("n > 1")
+    windows = texts.mapInArrow(_windows(length), "d long, t long, start int, w1 long, w2 int")
+    loose = (windows.withColumn("n", F.count("*").over(Window.partitionBy("w1", "w2"))).where("n > 1")
              .select("d", "t", F.col("start").alias("first"), (F.col("start") + length).alias("end")))
     whole = (found.join(contents.where("n > 1").select("anchor", "digest"), ["anchor", "digest"])
              .select("d", "t", "first", (F.col("last") + length).alias("end")))
