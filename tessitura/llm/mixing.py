@@ -25,6 +25,8 @@ TRAIN_DOCS = 8000
 MOST_WORDS, LEAST_DOCS = 1 << 13, 0.003
 #: The fit ends when all domains are within this share of the corpus's tokens, or no longer get closer.
 TOLERANCE = 1e-3
+#: Runs of letters, and runs of digits, signs and marks.
+TOKEN = r"\p{L}+|[^\s\p{L}]+"
 DOMAINS = ("plain", "good", "toxic")
 #: Target shares of the corpus's tokens.
 TARGETS = {"plain": 0.3, "good": 0.7, "toxic": 0.0}
@@ -45,9 +47,9 @@ def learn_domains(docs: DataFrame, labels: DataFrame, train_docs: int = TRAIN_DO
     if known.select("label").distinct().count() < 2:
         return None
     return Pipeline(stages=[
-        RegexTokenizer(inputCol="text", outputCol="words", pattern=r"[\s\p{Punct}]+"),
+        RegexTokenizer(inputCol="text", outputCol="words", pattern=TOKEN, gaps=False),
         CountVectorizer(inputCol="words", outputCol="features", vocabSize=MOST_WORDS, minDF=LEAST_DOCS, binary=True),
-        LogisticRegression(maxIter=40, regParam=0.02, family="multinomial"),
+        LogisticRegression(maxIter=40, regParam=0.002, family="multinomial"),
     ]).fit(known)
 
 
@@ -59,7 +61,7 @@ def memberships(docs: DataFrame, model: PipelineModel | None) -> DataFrame:
     even = F.array(*[F.lit(1 / len(DOMAINS))] * len(DOMAINS))
     texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
     if model is None:
-        return texts.select("doc_id", F.size(F.array_remove(F.split("text", r"[\s\p{Punct}]+"), "")).cast("long").alias("n_tokens"), even.alias("p"))
+        return texts.select("doc_id", F.regexp_count("text", F.lit(TOKEN)).cast("long").alias("n_tokens"), even.alias("p"))
     scored = model.transform(texts).select("doc_id", F.size("words").cast("long").alias("n_tokens"),
                                            vector_to_array("probability").alias("known"))
     p = F.array(*(F.coalesce(F.get("known", F.lit(k)), F.lit(0.0)) for k in range(len(DOMAINS))))
