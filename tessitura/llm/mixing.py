@@ -23,8 +23,8 @@ from tessitura.llm.scratch import Scratch
 TRAIN_DOCS = 8000
 #: The most common words of the labelled documents, each in at least this share of them, are the features.
 MOST_WORDS, LEAST_DOCS = 1 << 13, 0.003
-#: The fit ends when all domains are within this share of the corpus's tokens, or no longer get closer.
-TOLERANCE = 1e-3
+#: The fit ends when all domains are within this share of the corpus's tokens, or a pass lowers the loss by less than that share.
+TOLERANCE, LEAST_GAIN = 0.01, 0.03
 #: Runs of letters, and runs of digits, signs and marks.
 TOKEN = r"\p{L}+|[^\s\p{L}]+"
 DOMAINS = ("plain", "good", "toxic")
@@ -87,7 +87,7 @@ def fit_rates(members: DataFrame, targets: dict[str, float]) -> DataFrame:
     while total:
         misses = [g - w for g, w in zip(got, wanted)]
         loss = sum(m * m / t for m, t in zip(misses, tokens) if t)
-        if max(map(abs, misses)) <= TOLERANCE * total or loss >= before * (1 - TOLERANCE):
+        if max(map(abs, misses)) <= TOLERANCE * total or loss >= before * (1 - LEAST_GAIN):
             break
         slope = reduce(add, (F.col("p")[k] * F.lit(misses[k] / tokens[k]) for k in range(n) if tokens[k]))
         state = state.withColumn("rate", F.greatest(F.col("rate") - slope, F.lit(0.0)))
