@@ -3,6 +3,10 @@
 Lines are compared as sets of tokens, their runs of five words, by Jaccard similarity.  The join is exact: with a
 common order of all tokens, two sets of similarity t or more must share one among the first
 ``n - ceil(t * n) + 1`` tokens of each.  With the rarest tokens first, few other lines share one.
+
+One earlier line that is similar settles a line.  So each line is first compared with the earliest line
+of each of its rare tokens, which settles most members of a large group of copies; only the
+lines left over are joined with all earlier lines.
 """
 
 from __future__ import annotations
@@ -16,6 +20,7 @@ from tessitura.llm.words import constant_array, group_counts, hash_group, once,
 SIMILARITY = 0.8
 TOKEN_WORDS = 5
 SPACES = r"[ \t-\r]+"
+WORD = r"[^ \t-\r]"
 
 
 def _tokens(line: Column) -> Column:
@@ -28,43 +33,58 @@ def _prefix_length(n: Column, similarity: float) -> Column:
     return n - F.ceil(n * F.lit(similarity) - 1e-9).cast("int") + 1
 
 
-def similar_lines(lines: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
-    """Pairs of different lines whose token sets have at least the given Jaccard similarity.
+def _least_shared(n: Column, m: Column, similarity: float) -> Column:
+    """How many tokens sets of n and m tokens share at least if they are similar."""
+    return F.ceil((n + m) * (similarity / (1 + similarity)) - 1e-9)
+
+
+def _possible(line: str, earlier: str, similarity: float) -> Column:
+    """Whether places, sizes and positions of a common token allow one line to resemble an earlier one."""
+    n, i, m, j = (F.col(f"{side}.{c}") for side in (line, earlier) for c in ("n", "i"))
+    shared = F.least(i, j) + F.least(n - i, m - j)  # at most
+    return ((F.col(f"{earlier}.at") < F.col(f"{line}.at")) & (F.least(n, m) >= F.greatest(n, m) * similarity - 1e-9)
+            & (shared >= _least_shared(n, m, similarity)))
+
+
+def _similar(pairs: DataFrame, lines: DataFrame, similarity: float) -> DataFrame:
+    """``at`` of the pairs' (at, earlier) lines that have an earlier line with enough common tokens."""
+    both = (pairs.join(lines, "at").join(lines.select(F.col("at").alias("earlier"), F.col("tokens").alias("others")), "earlier"))
+    shared = F.size(F.array_intersect("tokens", "others"))
+    return both.where(shared >= _least_shared(F.size("tokens"), F.size("others"), similarity)).select("at").distinct()
 
-    ``lines`` has columns ``h1`` and ``h2``, which together tell lines apart, and ``line``, with a word
-    at least; one row per different line.  Returns h1, h2 of one line and g1, g2 of the other.
+
+def resembling_lines(lines: DataFrame, scratch: Scratch, similarity: float = SIMILARITY) -> DataFrame:
+    """``at`` of the lines whose tokens have at least the given Jaccard similarity to an earlier line's.
+
+    ``lines`` has ``at``, a place that tells lines apart and orders them, and ``tokens``.
     """
-    tokens = lines.select("h1", "h2", _tokens(F.col("line")).alias("tokens"))
-    counts = constant_array(group_counts(tokens, "tokens"))
+    counts = constant_array(group_counts(lines, "tokens"))
     # The count in the highest bits makes numeric order the order of rarity.
     ranked = F.transform("tokens", lambda t: F.shiftleft(F.get(counts, hash_group(t)).cast("long"), 56).bitwiseOR(F.shiftrightunsigned(t, 8)))
-    sets = tokens.select("h1", "h2", F.size("tokens").alias("n"), F.sort_array(ranked).alias("ranked"))
-    prefixes = sets.select("h1", "h2", "n", F.posexplode_outer(F.slice("ranked", F.lit(1), _prefix_length(F.col("n"), similarity))).alias("i", "token"))
-    a, b = prefixes.alias("a"), prefixes.alias("b")
-    n_a, n_b = F.col("a.n"), F.col("b.n")
-    shared = F.least("a.i", "b.i") + F.least(n_a - F.col("a.i"), n_b - F.col("b.i"))  # at most
-    possible = ((F.col("a.token") == F.col("b.token")) & (F.struct("a.h1", "a.h2") < F.struct("b.h1", "b.h2"))
-                & (F.least(n_a, n_b) >= F.greatest(n_a, n_b) * similarity - 1e-9)
-                & (shared * (1 + similarity) >= (n_a + n_b) * similarity - 1e-9))
+    n = F.size("tokens")
+    prefixes = lines.select("at", n.alias("n"), F.posexplode_outer(
+        F.slice(F.sort_array(ranked), F.lit(1), _prefix_length(n, similarity))).alias("i", "token"))
+    common = (prefixes.groupBy("token").agg(F.count("*").alias("n_lines"), F.min(F.struct("at", "n", "i")).alias("first"))
+              .where("n_lines > 1").drop("n_lines"))
+    shared = scratch.save(prefixes.join(common, "token"))
+    near_first = (shared.alias("a").where(_possible("a", "first", similarity))
+                  .select("at", F.col("first.at").alias("earlier")).distinct())
+    settled = scratch.save(_similar(near_first, lines, similarity))
+    a, b = shared.drop("first").join(settled, "at", "left_anti").alias("a"), shared.drop("first").alias("b")
     # Tokens shared beyond the prefixes are all behind one of them, so most pairs need several in front.
+    n_a, n_b = F.col("a.n"), F.col("b.n")
     behind = F.greatest(n_a - _prefix_length(n_a, similarity), n_b - _prefix_length(n_b, similarity))
-    needed = F.ceil((n_a + n_b) * (similarity / (1 + similarity)) - 1e-9) - behind
-    pairs = (a.join(b, possible)
-             .select("a.h1", "a.h2", F.col("b.h1").alias("g1"), F.col("b.h2").alias("g2"), needed.alias("needed"))
-             .groupBy("h1", "h2", "g1", "g2", "needed").count().where("count >= needed").drop("count", "needed"))
-    both = pairs.join(lines.select("h1", "h2", "line"), ["h1", "h2"]).join(
-        lines.select(F.col("h1").alias("g1"), F.col("h2").alias("g2"), F.col("line").alias("other")), ["g1", "g2"])
-    x, y = _tokens(F.col("line")), _tokens(F.col("other"))
-    alike = once(F.struct(x.alias("x"), y.alias("y")), lambda s: F.size(F.array_intersect(s.x, s.y)) >= (
-        F.size(F.array_union(s.x, s.y)) * similarity - 1e-9))
-    return both.where(alike).select("h1", "h2", "g1", "g2")
+    others = (a.join(b, (F.col("a.token") == F.col("b.token")) & _possible("a", "b", similarity))
+              .select("a.at", F.col("b.at").alias("earlier"), (_least_shared(n_a, n_b, similarity) - behind).alias("needed"))
+              .groupBy("at", "earlier", "needed").count().where("count >= needed").select("at", "earlier"))
+    return settled.unionByName(_similar(others, lines, similarity))
 
 
 def remove_repeated_lines(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     """The documents without the lines that equal or resemble a line at an earlier place.
 
     ``docs`` has ``doc_id`` and ``text``; other columns are kept as they are, whatever their names.
-    Adds nothing but ``n_lines_removed`` in a struct: returns columns ``doc`` (the row with its new text)
+    Returns columns ``doc`` (the row with its new text)
     and ``n_removed``.  Places are ordered by doc_id (null first), then by line.  A line is removed if
     any earlier line is similar to it, be that one removed or not.  Empty lines and lines
     without words stay.  Null texts stay null.  Rows that repeat a whole row, doc_id included,
@@ -74,25 +94,21 @@ def remove_repeated_lines(docs: DataFrame, similarity: float = SIMILARITY) -> Da
     rows = docs.select(F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("doc"),
                        F.col("doc_id").alias("d"), F.xxhash64("text").alias("t"))
     line = F.col("line")
-    lines = (rows.select("d", "t", F.posexplode_outer(F.split("doc.text", "\n")).alias("i", "line")).where(line.rlike(r"[^ \t-\r]"))
-             .select("d", "t", "i", F.xxhash64(line).alias("h1"), F.xxhash64(line, F.lit(1)).alias("h2"), "line"))
-    place = F.struct("d", "t", "i")
-    firsts = scratch.save(lines.groupBy("h1", "h2").agg(F.min_by("line", place).alias("line"), F.min(place).alias("at")))
-    links = scratch.save(similar_lines(firsts, similarity))
-    places = firsts.select("h1", "h2", "at")
-    ordered = (links.join(places, ["h1", "h2"])
-               .join(places.toDF("g1", "g2", "other"), ["g1", "g2"]))
-    later = F.col("at") > F.col("other")
-    resembling = ordered.select(F.when(later, F.col("h1")).otherwise(F.col("g1")).alias("h1"),
-                                F.when(later, F.col("h2")).otherwise(F.col("g2")).alias("h2")).distinct()
-    kept = places.join(resembling, ["h1", "h2"], "left_anti")
-    removed = (lines.drop("line").join(kept, ["h1", "h2"], "left").where(F.col("at").isNull() | (place != F.col("at")))
-               .groupBy(F.col("d").alias("r"), F.col("t").alias("rt")).agg(F.collect_set("i").alias("removed")))
-    found = rows.join(removed, F.col("d").eqNullSafe(F.col("r")) & (F.col("t") == F.col("rt")), "left")
-    left = F.array_join(F.filter(F.split("doc.text", "\n"), lambda _, i: ~F.array_contains("removed", i)), "\n")
-    return found.select(
-        F.col("doc").withField("text", F.when(F.col("removed").isNull(), F.col("doc.text")).otherwise(left)).alias("doc"),
-        F.coalesce(F.size("removed"), F.lit(0)).alias("n_removed"))
+    lines = rows.select("d", "t", F.posexplode_outer(F.split("doc.text", "\n")).alias("i", "line")).where(line.rlike(WORD))
+    firsts = (lines.groupBy(F.xxhash64(line).alias("h1"), F.xxhash64(line, F.lit(1)).alias("h2"))
+              .agg(F.min(F.struct("d", "t", "i", "line")).alias("first")))
+    different = scratch.save(firsts.select(F.struct("first.d", "first.t", "first.i").alias("at"), _tokens(F.col("first.line")).alias("tokens")))
+    kept = (different.select("at").join(resembling_lines(different, scratch, similarity), "at", "left_anti")
+            .groupBy(F.col("at.d").alias("k"), F.col("at.t").alias("kt")).agg(F.collect_list("at.i").alias("kept")))
+    found = rows.join(kept, F.col("d").eqNullSafe(F.col("k")) & (F.col("t") == F.col("kt")), "left")
+    with_words = F.array_compact(F.transform(F.split("doc.text", "\n"), lambda text, i: F.when(text.rlike(WORD), i)))
+    removed = F.array_except(with_words, F.coalesce("kept", F.array().cast("array<int>")))
+    marked = found.select("doc", F.coalesce(removed, F.array().cast("array<int>")).alias("removed"))
+    left = once(F.struct(F.split("doc.text", "\n").alias("lines"), F.col("removed")), lambda s: F.array_join(F.transform(
+        F.array_except(F.sequence(F.lit(0), F.size(s.lines) - 1), s.removed), lambda i: F.get(s.lines, i)), "\n"))
+    return marked.select(
+        F.col("doc").withField("text", F.when(F.size("removed") == 0, F.col("doc.text")).otherwise(left)).alias("doc"),
+        F.size("removed").alias("n_removed"))
 
 
 def line_dedup(spark: SparkSession, folder: str) -> DataFrame:
