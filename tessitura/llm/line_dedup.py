@@ -26,7 +26,8 @@ WORD = r"[^ \t-\r]"
 def _tokens(line: Column) -> Column:
     """Hashes of the line's different runs of five words; a shorter line is one run."""
     return F.array_distinct(once(words_between(F.lower(line), SPACES), lambda words: F.transform(
-        F.sequence(F.lit(1), F.greatest(F.size(words) - (TOKEN_WORDS - 1), F.lit(1))), lambda i: F.xxhash64(F.slice(words, i, TOKEN_WORDS)))))
+        F.sequence(F.lit(0), F.greatest(F.size(words) - TOKEN_WORDS, F.lit(0))),
+        lambda i: F.xxhash64(*(F.get(words, i + k) for k in range(TOKEN_WORDS))))))
 
 
 def _prefix_length(n: Column, similarity: float) -> Column:
@@ -53,31 +54,40 @@ def _similar(pairs: DataFrame, lines: DataFrame, similarity: float) -> DataFrame
     return both.where(shared >= _least_shared(F.size("tokens"), F.size("others"), similarity)).select("at").distinct()
 
 
-def resembling_lines(lines: DataFrame, scratch: Scratch, similarity: float = SIMILARITY) -> DataFrame:
-    """``at`` of the lines whose tokens have at least the given Jaccard similarity to an earlier line's.
+def repeated_lines(lines: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
+    """``at`` of the lines that equal an earlier line or have at least the given similarity to one.
 
-    ``lines`` has ``at``, a place that tells lines apart and orders them, and ``tokens``.
+    ``lines`` has ``line``, with a word at least, and ``at``, a place that tells lines apart and orders them.
+    Only the rarest tokens of each line are sorted and joined; lines without a common one are not read again.
     """
-    counts = constant_array(group_counts(lines, "tokens"))
+    scratch = Scratch(lines.sparkSession)
+    line, n = F.col("line"), F.size("tokens")
+    tokens = lines.select("at", F.xxhash64(line).alias("h1"), F.xxhash64(line, F.lit(1)).alias("h2"), _tokens(line).alias("tokens"))
+    counts = constant_array(group_counts(tokens, "tokens"))
     # The count in the highest bits makes numeric order the order of rarity.
     ranked = F.transform("tokens", lambda t: F.shiftleft(F.get(counts, hash_group(t)).cast("long"), 56).bitwiseOR(F.shiftrightunsigned(t, 8)))
-    n = F.size("tokens")
-    prefixes = lines.select("at", n.alias("n"), F.posexplode_outer(
-        F.slice(F.sort_array(ranked), F.lit(1), _prefix_length(n, similarity))).alias("i", "token"))
-    common = (prefixes.groupBy("token").agg(F.count("*").alias("n_lines"), F.min(F.struct("at", "n", "i")).alias("first"))
-              .where("n_lines > 1").drop("n_lines"))
+    rarest = F.slice(F.sort_array(ranked), F.lit(1), _prefix_length(n, similarity))
+    different = scratch.save(tokens.select("h1", "h2", F.struct("at", n.alias("n"), rarest.alias("rarest")).alias("set"))
+                             .groupBy("h1", "h2").agg(F.min("set").alias("set")).select("set.*"))
+    prefixes = different.select("at", "n", F.posexplode("rarest").alias("i", "token"))
+    common = scratch.save(prefixes.groupBy("token").count().where("count > 1").select("token"))
     shared = scratch.save(prefixes.join(common, "token"))
-    near_first = (shared.alias("a").where(_possible("a", "first", similarity))
+    asked = scratch.save(shared.select("at").distinct())
+    sets = scratch.save(lines.join(asked, "at").select("at", _tokens(line).alias("tokens")).dropDuplicates(["at"]))
+
+    firsts = shared.groupBy("token").agg(F.min(F.struct("at", "n", "i")).alias("first"))
+    near_first = (shared.alias("a").join(firsts, "token").where(_possible("a", "first", similarity))
                   .select("at", F.col("first.at").alias("earlier")).distinct())
-    settled = scratch.save(_similar(near_first, lines, similarity))
-    a, b = shared.drop("first").join(settled, "at", "left_anti").alias("a"), shared.drop("first").alias("b")
+    settled = scratch.save(_similar(near_first, sets, similarity))
+    a, b = shared.join(settled, "at", "left_anti").alias("a"), shared.alias("b")
     # Tokens shared beyond the prefixes are all behind one of them, so most pairs need several in front.
     n_a, n_b = F.col("a.n"), F.col("b.n")
     behind = F.greatest(n_a - _prefix_length(n_a, similarity), n_b - _prefix_length(n_b, similarity))
     others = (a.join(b, (F.col("a.token") == F.col("b.token")) & _possible("a", "b", similarity))
               .select("a.at", F.col("b.at").alias("earlier"), (_least_shared(n_a, n_b, similarity) - behind).alias("needed"))
               .groupBy("at", "earlier", "needed").count().where("count >= needed").select("at", "earlier"))
-    return settled.unionByName(_similar(others, lines, similarity))
+    resembling = settled.unionByName(_similar(others, sets, similarity))
+    return lines.select("at").join(different.select("at").join(resembling, "at", "left_anti"), "at", "left_anti")
 
 
 def remove_repeated_lines(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
@@ -90,25 +100,18 @@ def remove_repeated_lines(docs: DataFrame, similarity: float = SIMILARITY) -> Da
     without words stay.  Null texts stay null.  Rows that repeat a whole row, doc_id included,
     count as one document and get the same result.
     """
-    scratch = Scratch(docs.sparkSession)
     rows = docs.select(F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("doc"),
                        F.col("doc_id").alias("d"), F.xxhash64("text").alias("t"))
-    line = F.col("line")
-    lines = rows.select("d", "t", F.posexplode_outer(F.split("doc.text", "\n")).alias("i", "line")).where(line.rlike(WORD))
-    firsts = (lines.groupBy(F.xxhash64(line).alias("h1"), F.xxhash64(line, F.lit(1)).alias("h2"))
-              .agg(F.min(F.struct("d", "t", "i", "line")).alias("first")))
-    different = scratch.save(firsts.select(F.struct("first.d", "first.t", "first.i").alias("at"), _tokens(F.col("first.line")).alias("tokens")))
-    kept = (different.select("at").join(resembling_lines(different, scratch, similarity), "at", "left_anti")
-            .groupBy(F.col("at.d").alias("k"), F.col("at.t").alias("kt")).agg(F.collect_list("at.i").alias("kept")))
-    found = rows.join(kept, F.col("d").eqNullSafe(F.col("k")) & (F.col("t") == F.col("kt")), "left")
-    with_words = F.array_compact(F.transform(F.split("doc.text", "\n"), lambda text, i: F.when(text.rlike(WORD), i)))
-    removed = F.array_except(with_words, F.coalesce("kept", F.array().cast("array<int>")))
-    marked = found.select("doc", F.coalesce(removed, F.array().cast("array<int>")).alias("removed"))
-    left = once(F.struct(F.split("doc.text", "\n").alias("lines"), F.col("removed")), lambda s: F.array_join(F.transform(
-        F.array_except(F.sequence(F.lit(0), F.size(s.lines) - 1), s.removed), lambda i: F.get(s.lines, i)), "\n"))
-    return marked.select(
-        F.col("doc").withField("text", F.when(F.size("removed") == 0, F.col("doc.text")).otherwise(left)).alias("doc"),
-        F.size("removed").alias("n_removed"))
+    lines = (rows.select("d", "t", F.posexplode_outer(F.split("doc.text", "\n")).alias("i", "line"))
+             .where(F.col("line").rlike(WORD)).select(F.struct("d", "t", "i").alias("at"), "line"))
+    removed = Scratch(docs.sparkSession).save(repeated_lines(lines, similarity).groupBy(F.col("at.d").alias("r"), F.col("at.t").alias("rt"))
+                                              .agg(F.collect_set("at.i").alias("removed")))
+    found = rows.join(removed, F.col("d").eqNullSafe(F.col("r")) & (F.col("t") == F.col("rt")), "left")
+    left = once(F.split("doc.text", "\n"), lambda all_lines: F.array_join(F.transform(
+        F.array_except(F.sequence(F.lit(0), F.size(all_lines) - 1), F.col("removed")), lambda i: F.get(all_lines, i)), "\n"))
+    return found.select(
+        F.col("doc").withField("text", F.when(F.col("removed").isNull(), F.col("doc.text")).otherwise(left)).alias("doc"),
+        F.coalesce(F.size("removed"), F.lit(0)).alias("n_removed"))
 
 
 def line_dedup(spark: SparkSession, folder: str) -> DataFrame:
