@@ -195,22 +195,29 @@ def _decide(moves: DataFrame) -> DataFrame:
 
 def sync_liked_items(headers: DataFrame, entries: DataFrame, events: DataFrame,
                      new_id_base: int) -> DataFrame:
-    """Final liked-playlist items with dense positions; new playlists get ``base + user_id``."""
+    """Final liked-playlist items with dense positions; new playlists get ``base + user_id``.
+
+    ``add_seq`` tells which event added an item.  Entries that carry it from earlier events keep their
+    place when they are liked again, so that a log applied in pieces gives the order of the whole log.
+    """
     liked = liked_playlists(headers)
-    start = entries.join(liked, "playlist_id").select("user_id", "playlist_id", "track_id", "position")
+    if "add_seq" not in entries.columns:
+        entries = entries.withColumn("add_seq", F.lit(None).cast("bigint"))
+    start = entries.join(liked, "playlist_id").select("user_id", "track_id", "position", "add_seq")
     decided = _decide(_membership_events(events))
-    keep = (start.join(decided, ["user_id", "track_id"], "left")
-            .filter(F.col("last_kind").isNull())
-            .select("user_id", "track_id", F.lit(0).alias("_group"), F.col("position").cast("bigint").alias("_order")))
-    added = decided.filter(F.col("last_kind") == "add").select(
-        "user_id", "track_id", F.lit(1).alias("_group"), F.col("add_seq").alias("_order"))
+    keep = (start.join(decided.drop("add_seq"), ["user_id", "track_id"], "left")
+            .filter(F.col("last_kind").isNull()).select("user_id", "track_id", "position", "add_seq"))
+    before = start.groupBy("user_id", "track_id").agg(F.min("add_seq").alias("_before"))
+    first_add = F.when(F.col("last_remove").isNull(), F.coalesce("_before", "add_seq")).otherwise(F.col("add_seq"))
+    added = (decided.filter(F.col("last_kind") == "add").join(before, ["user_id", "track_id"], "left")
+             .select("user_id", "track_id", F.lit(None).cast("int").alias("position"), first_add.alias("add_seq")))
     items = keep.unionByName(added)
     owners = items.select("user_id").distinct().join(liked, "user_id", "left").withColumn(
         "playlist_id", F.coalesce("playlist_id", F.lit(new_id_base) + F.col("user_id")))
-    w = Window.partitionBy("user_id").orderBy("_group", "_order", "track_id")
+    w = Window.partitionBy("user_id").orderBy(F.col("add_seq").isNotNull(), F.coalesce("add_seq", "position"), "track_id")
     return (items.join(owners, "user_id")
             .withColumn("position", (F.row_number().over(w) - 1).cast("int"))
-            .select("user_id", "playlist_id", "track_id", "position"))
+            .select("user_id", "playlist_id", "track_id", "position", "add_seq"))
 
 
 def sync_liked_playlists(spark, source) -> DataFrame:
@@ -234,7 +241,7 @@ def sync_liked_playlists(spark, source) -> DataFrame:
         cat.publish("playlist_header", survivors.unionByName(created.select(*headers.columns), allowMissingColumns=True))
         others = cat.raw("playlist_entry").join(liked.select("playlist_id"), "playlist_id", "left_anti")
         cat.publish("playlist_entry", others.unionByName(items.select("playlist_id", "track_id", "position")))
-    return items
+    return items.drop("add_seq")
 
 
 # ---------------------------------------------------------------- favourite lists

@@ -13,7 +13,6 @@ the rejects of the order-sensitive updates.
 
 from __future__ import annotations
 
-import os
 import tempfile
 
 from pyspark.sql import DataFrame, SparkSession
@@ -64,7 +63,13 @@ class ReactionUpkeep:
         spark = batch.sparkSession
         if _committed(spark, self.root, batch_id):
             return
-        checked = R.check_events(batch, self.users, self.targets)
+        checked = R.check_events(batch, self.users, self.targets).persist()
+        try:
+            self._apply(spark, checked, batch_id)
+        finally:
+            checked.unpersist()
+
+    def _apply(self, spark: SparkSession, checked: DataFrame, batch_id: int) -> None:
         state = _latest(spark, self.root, "state")
         if state is None:
             state = spark.createDataFrame([], R.fold_reactions(checked.drop("reason")).schema)
@@ -107,7 +112,7 @@ class ReactionUpkeep:
         new_headers = (headers.join(emptied.select("playlist_id"), "playlist_id", "left_anti")
                        .unionByName(created, allowMissingColumns=True))
         new_entries = (entries.join(liked.select("playlist_id"), "playlist_id", "left_anti")
-                       .unionByName(items.select("playlist_id", "track_id", "position")))
+                       .unionByName(items.drop("user_id"), allowMissingColumns=True))
         self._write(new_headers, "playlist_header", batch_id)
         self._write(new_entries, "playlist_entry", batch_id)
 
@@ -122,11 +127,17 @@ def _default_root(spark: SparkSession) -> str:
     base = output_dir(spark) or checkpoint_dir(spark)
     if base:
         return f"{base.rstrip('/')}/reaction_stream"
-    if spark.sparkContext.master.startswith("local"):
+    if spark.sparkContext.master.startswith("local["):
         return tempfile.mkdtemp(prefix="reaction-stream-")
     raise ValueError("set spark.checkpoint.dir or tessitura.output.dir to a shared folder")
 
 
+def _is_file(spark: SparkSession, path: str) -> bool:
+    """Whether the path is a file rather than a folder, on any file system that Spark reads."""
+    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getFileStatus(target).isFile()
+
+
 def stream_reactions(spark, source, root: str | None = None, log_path: str | None = None,
                      max_files_per_trigger: int | None = None) -> DataFrame:
     """Consume the reaction log as a stream until it is exhausted; return the reaction state.
@@ -141,10 +152,10 @@ def stream_reactions(spark, source, root: str | None = None, log_path: str | Non
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    if os.path.isfile(path):
+    if _is_file(spark, path):
         # A single-file log: stream its folder, keeping only that file.
-        reader = reader.option("pathGlobFilter", os.path.basename(path))
-        path = os.path.dirname(path)
+        path, _, name = path.rpartition("/")
+        reader = reader.option("pathGlobFilter", name)
     query = (reader.parquet(path).writeStream
              .foreachBatch(ReactionUpkeep(cat, root))
              .option("checkpointLocation", f"{root}/checkpoint")

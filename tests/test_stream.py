@@ -31,3 +31,27 @@ def test_stream_in_pieces_with_restart_equals_batch(spark, data_dir, scratch_dir
     got = sorted(tuple(r) for r in streamed.select(*cols).collect())
     want = sorted(tuple(r) for r in batch.select(*cols).collect())
     assert got == want
+
+    headers, entries = newest_snapshot(spark, root, "playlist_header"), newest_snapshot(spark, root, "playlist_entry")
+    liked = entries.join(reactions.liked_playlists(headers), "playlist_id")
+    order = lambda table: sorted(tuple(r) for r in table.select("user_id", "position", "track_id").collect())
+    assert order(liked) == order(reactions.sync_liked_playlists(spark, source))
+
+
+def newest_snapshot(spark, root, name):
+    """The newest snapshot of a table that the stream has written."""
+    newest = spark.read.parquet(f"{root}/commits").agg(F.max("batch_id")).first()[0]
+    return spark.read.parquet(f"{root}/{name}/v={newest}")
+
+
+def test_a_repeated_like_keeps_its_place(spark):
+    headers = spark.createDataFrame([(5, 1, "Titres liké")], "playlist_id long, owner_user_id long, playlist_name string")
+    entries = spark.createDataFrame([(5, 9, 0)], "playlist_id long, track_id long, position int")
+    likes = lambda *rows: spark.createDataFrame([(1, "track", t, q, "like", v) for t, q, v in rows],
+                                                "user_id long, target_type string, target_id long, seq long, action string, value boolean")
+    tracks = lambda items: [r.track_id for r in items.orderBy("position").collect()]
+    first = reactions.sync_liked_items(headers, entries, likes((1, 1, True), (2, 2, True)), 100)
+    assert tracks(first) == [9, 1, 2]
+    held = first.drop("user_id")
+    assert tracks(reactions.sync_liked_items(headers, held, likes((1, 3, True)), 100)) == [9, 1, 2]
+    assert tracks(reactions.sync_liked_items(headers, held, likes((1, 3, False), (1, 4, True)), 100)) == [9, 2, 1]
