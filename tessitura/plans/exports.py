@@ -21,7 +21,7 @@ def export_tracks_csv(spark, source, path: str | None = None) -> DataFrame:
     df = cat.table("track_features")
     target = _target(cat, path, "tracks_csv")
     if target:
-        write_csv(df, target, null_value="NULL", quote_all=True)
+        write_csv(df, target)
     return df.select("track_id", "track_title", "track_listens", "album_ids", "artist_names")
 
 

@@ -33,18 +33,31 @@ def _csv_ready(df: DataFrame) -> DataFrame:
     return df.select(*cols)
 
 
-def write_csv(df: DataFrame, path: str, null_value: str = "NULL", quote_all: bool = True,
-              mode: str = "overwrite") -> str:
-    """UTF-8 CSV with a header line, every field quoted, inner quotes doubled, a NULL token."""
-    (_csv_ready(df).write.mode(mode).option("header", True).option("quoteAll", quote_all)
-     .option("escape", '"').option("nullValue", null_value).option("encoding", "UTF-8")
-     .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(path))
+def write_csv(df: DataFrame, path: str, null_value: str = "NULL", mode: str = "overwrite") -> str:
+    """UTF-8 CSV with a header line in each file, every field quoted, inner quotes doubled.
+
+    NULL is written as the bare token, so that it differs from a quoted text of the same letters.
+    Spark's own CSV writer quotes the token too, so the lines are put together here.
+    """
+    def quoted(value):
+        return F.concat(F.lit('"'), F.replace(value.cast("string"), F.lit('"'), F.lit('""')), F.lit('"'))
+
+    ready = _csv_ready(df)
+    line = F.concat_ws(",", *(F.coalesce(quoted(F.col(f"`{c}`")), F.lit(null_value)) for c in ready.columns))
+    header = F.concat_ws(",", *(quoted(F.lit(c)) for c in ready.columns))
+    # The lower 33 bits of the id number the rows of a partition, which becomes a file.
+    first = F.monotonically_increasing_id().bitwiseAND((1 << 33) - 1) == 0
+    (ready.select(F.when(first, F.concat(header, F.lit("\n"), line)).otherwise(line).alias("line"))
+     .write.mode(mode).option("maxRecordsPerFile", 0).text(path))
     return path
 
 
 def read_csv_export(spark: SparkSession, path: str, schema: StructType,
                     null_value: str = "NULL") -> DataFrame:
-    """Read back files written by :func:`write_csv` with the same settings."""
+    """Read back files written by :func:`write_csv` with the same settings.
+
+    Spark's reader also takes a quoted text that equals the NULL token for NULL.
+    """
     text_schema = StructType([StructField(f.name, StringType()) for f in schema.fields])
     raw = (spark.read.option("header", True).option("escape", '"').option("nullValue", null_value)
            .option("multiLine", True).schema(text_schema).csv(path))
