@@ -135,13 +135,13 @@ _WORD = r"\b\p{Ll}[\p{L}'’-]{3,}"
 
 
 def album_keywords(albums: DataFrame) -> DataFrame:
-    """Key names (capitalised phrases) and key nouns (other content words), distinct, first-seen order."""
+    """Key names (capitalised phrases) and key nouns (other words), without stop words, distinct, first-seen order."""
     text = F.col("album_information")
     names = F.array_distinct(F.regexp_extract_all(text, F.lit(_NAME_PHRASE), F.lit(0)))
     words = F.array_distinct(F.regexp_extract_all(text, F.lit(_WORD), F.lit(0)))
     stop = F.array(*[F.lit(w) for w in STOP_WORDS])
-    nouns = F.filter(words, lambda w: ~F.array_contains(stop, F.lower(w)))
-    return albums.select("album_id", names.alias("album_keynames"), nouns.alias("album_keynouns"))
+    content = lambda found: F.filter(found, lambda w: ~F.array_contains(stop, F.lower(w)))
+    return albums.select("album_id", content(names).alias("album_keynames"), content(words).alias("album_keynouns"))
 
 
 def extract_album_keywords(spark, source) -> DataFrame:
