@@ -10,6 +10,7 @@ from __future__ import annotations
 from functools import reduce
 from operator import add
 
+import numpy as np
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import CountVectorizer, RegexTokenizer
@@ -23,8 +24,10 @@ from tessitura.llm.scratch import Scratch
 TRAIN_DOCS = 8000
 #: The most common words of the labelled documents, each in at least this share of them, are the features.
 MOST_WORDS, LEAST_DOCS = 1 << 13, 0.003
-#: The fit ends when all domains are within this share of the corpus's tokens, or a pass lowers the loss by less than that share.
-TOLERANCE, LEAST_GAIN = 0.01, 0.03
+#: The fit ends when all domains are within this share of the corpus's tokens of their targets, or of the closest that rates can bring them.
+TOLERANCE = 1e-3
+#: How much the distance of the rates from one counts at first, and where floating-point numbers end the fit.
+FIRST_WEIGHT, LAST_WEIGHT = 1e-4, 1e-15
 #: Runs of letters, and runs of digits, signs and marks.
 TOKEN = r"\p{L}+|[^\s\p{L}]+"
 DOMAINS = ("plain", "good", "toxic")
@@ -68,34 +71,70 @@ def memberships(docs: DataFrame, model: PipelineModel | None) -> DataFrame:
     return scored.select("doc_id", "n_tokens", F.when(F.col("n_tokens") > 0, p).otherwise(even).alias("p"))
 
 
+def _rate(pull: np.ndarray) -> Column:
+    return F.greatest(F.lit(1.0) + _lean(pull), F.lit(0.0))
+
+
+def _lean(pull: np.ndarray) -> Column:
+    return reduce(add, (F.col("p")[k] * F.lit(float(x)) for k, x in enumerate(pull)))
+
+
+def _measure(members: DataFrame, pull: np.ndarray) -> tuple[np.ndarray, np.ndarray, float, float]:
+    """For the rates of this pull: expected tokens by domain, how they change with the pull, tokens times squared rates, and the largest lean."""
+    n, domains = F.col("n_tokens"), range(len(DOMAINS))
+    pairs = [(j, k) for j in domains for k in domains if j <= k]
+    row = members.withColumn("rate", _rate(pull)).agg(
+        *(F.sum(n * F.col("rate") * F.col("p")[k]) for k in domains),
+        *(F.sum(F.when(F.col("rate") > 0, n * F.col("p")[j] * F.col("p")[k])) for j, k in pairs),
+        F.sum(n * F.col("rate") * F.col("rate")), F.max(F.when(n > 0, _lean(pull)))).first()
+    found = np.array([x or 0.0 for x in row], float)
+    change = np.zeros((len(DOMAINS), len(DOMAINS)))
+    for (j, k), x in zip(pairs, found[len(DOMAINS):]):
+        change[j, k] = change[k, j] = x
+    return found[:len(DOMAINS)], change, found[-2], found[-1]
+
+
 def fit_rates(members: DataFrame, targets: dict[str, float]) -> DataFrame:
     """Adds ``rate``, how often each document is to be drawn, to columns ``n_tokens`` and ``p``.
 
-    Projected gradient descent from a rate of one each: every pass sums the expected tokens by
-    domain, and each rate moves against the misses of the document's domains but not below zero.
-    Misses are weighted by the inverse of the domain's tokens; as probabilities add up to one, a
-    step of full length then never overshoots.  Only sums by domain reach the driver.  If targets
-    can't be met (a domain without documents), the rates come as close as they can.
+    Of all rates that meet the targets, those nearest to one have the form max(0, 1 + pull . p), with one
+    pull for each domain.  So only the pulls are sought, by Newton's method; each pass sums
+    tokens by domain, and only these sums reach the driver.
+
+    Targets may be out of reach (a domain without documents, or one that no document is quite free of).  The rates
+    then minimise the squared misses, each divided by the domain's tokens.  For that, the distance of the rates from one
+    counts with a weight, which is lowered until the misses are small or a lower bound of the
+    loss (its dual) shows that no rates bring the domains closer to their targets.
     """
-    scratch, n = Scratch(members.sparkSession), len(DOMAINS)
-    state = scratch.save(members.withColumn("rate", F.lit(1.0)))
-    sums = [F.sum(F.col("n_tokens") * F.col("rate") * F.col("p")[k]) for k in range(n)]
-    tokens = [float(x or 0) for x in state.agg(*sums).first()]
-    total, share = sum(tokens), sum(targets.values())
-    wanted = [total * targets[d] / share for d in DOMAINS]
-    got, before, step = tokens, float("inf"), 0
-    while total:
-        misses = [g - w for g, w in zip(got, wanted)]
-        loss = sum(m * m / t for m, t in zip(misses, tokens) if t)
-        if max(map(abs, misses)) <= TOLERANCE * total or loss >= before * (1 - LEAST_GAIN):
+    members = Scratch(members.sparkSession).save(members)
+    pull, weight = np.zeros(len(DOMAINS)), FIRST_WEIGHT
+    got, change, squares, most = _measure(members, pull)
+    tokens, total = got, got.sum()
+    wanted = total * np.array([targets[d] for d in DOMAINS]) / sum(targets.values())
+    live = tokens > 0
+    t, w = tokens[live], wanted[live]
+    cost = lambda pull, squares: squares / 2 - pull @ wanted + weight * (tokens * pull * pull).sum() / 2
+    while total and weight > LAST_WEIGHT:
+        misses = got[live] - w
+        prices = weight * (max(most, 0.0) - pull[live])  # not negative for any document, as the bound needs
+        bound = -(prices @ w) - (t * prices * prices).sum() / 2
+        close = TOLERANCE * TOLERANCE * total / 2
+        if np.abs(misses).max() <= TOLERANCE * total or (misses * misses / t).sum() / 2 - bound <= close:
             break
-        slope = reduce(add, (F.col("p")[k] * F.lit(misses[k] / tokens[k]) for k in range(n) if tokens[k]))
-        state = state.withColumn("rate", F.greatest(F.col("rate") - slope, F.lit(0.0)))
-        step, before = step + 1, loss
-        if step % 5 == 0:
-            state = scratch.save(state)
-        got = [float(x) for x in state.agg(*sums).first()]
-    return state
+        slope = misses + weight * t * pull[live]
+        if (slope * slope / t).sum() <= close / 10:
+            weight /= 10
+            continue
+        step = np.zeros(len(DOMAINS))
+        step[live] = -np.linalg.solve(change[np.ix_(live, live)] + weight * np.diag(t), slope)
+        before, gain = cost(pull, squares), slope @ step[live]
+        while True:
+            got, change, squares, most = _measure(members, pull + step)
+            if cost(pull + step, squares) <= before + 1e-4 * gain or np.abs(step).max() <= 1e-12 * np.abs(pull).max():
+                break
+            step, gain = step / 4, gain / 4
+        pull = pull + step
+    return members.withColumn("rate", _rate(pull))
 
 
 def mix(docs: DataFrame, labels: DataFrame, targets: dict[str, float] = TARGETS) -> DataFrame:

@@ -20,6 +20,23 @@ def test_totals_meet_targets(spark):
     assert rated.agg(F.min("rate")).first()[0] >= 0
 
 
+def test_targets_are_met_where_domains_overlap(spark):
+    rows = [(i, 10, [0.55, 0.45, 0.0] if i % 2 else [0.45, 0.55, 0.0]) for i in range(200)]
+    rated = mixing.fit_rates(members(spark, rows), {"plain": 0.54, "good": 0.46, "toxic": 0.0})
+    assert totals(rated) == pytest.approx([1080, 920, 0], abs=2)
+    assert {round(r.rate, 1) for r in rated.collect()} == {0.2, 1.8}
+
+
+def test_unreachable_targets_are_approached_as_far_as_possible(spark):
+    rows = [(i, 10, [0.5 - i / 1000, 0.4, 0.1 + i / 1000]) for i in range(100)]
+    rated = mixing.fit_rates(members(spark, rows), {"plain": 0.5, "good": 0.5, "toxic": 0.0})
+    tokens = [sum(r[1] * r[2][k] for r in rows) for k in range(3)]
+    loss = lambda got: sum((g - w) ** 2 / t for g, w, t in zip(got, [500, 500, 0], tokens))
+    # The first row has the best shares, so the least loss is that of its best multiple.
+    least = min(loss([n * x for x in rows[0][2]]) for n in range(1, 2000))
+    assert loss(totals(rated)) <= least + 0.01
+
+
 def test_missing_domain_and_odd_rows(spark):
     rated = mixing.fit_rates(members(spark, [(1, 5, [1.0, 0.0, 0.0]), (None, 0, [0.3, 0.3, 0.4]), (2, 5, [0.0, 0.0, 1.0])]), mixing.TARGETS)
     rates = {r.doc_id: r.rate for r in rated.collect()}
