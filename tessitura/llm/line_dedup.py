@@ -1,6 +1,6 @@
 """Removing lines that repeat, or nearly repeat, an earlier line anywhere in a corpus.
 
-Lines are compared as sets of tokens, their runs of five words, by Jaccard similarity.  The join is exact: with a
+Lines are compared as sets of tokens, their words, by Jaccard similarity.  The join is exact: with a
 common order of all tokens, two sets of similarity t or more must share one among the first
 ``n - ceil(t * n) + 1`` tokens of each.  With the rarest tokens first, few other lines share one.
 
@@ -18,16 +18,13 @@ from tessitura.llm.scratch import Scratch
 from tessitura.llm.words import constant_array, group_counts, hash_group, once, words_between
 
 SIMILARITY = 0.8
-TOKEN_WORDS = 5
 SPACES = r"[ \t-\r]+"
 WORD = r"[^ \t-\r]"
 
 
 def _tokens(line: Column) -> Column:
-    """Hashes of the line's different runs of five words; a shorter line is one run."""
-    return F.array_distinct(once(words_between(F.lower(line), SPACES), lambda words: F.transform(
-        F.sequence(F.lit(0), F.greatest(F.size(words) - TOKEN_WORDS, F.lit(0))),
-        lambda i: F.xxhash64(*(F.get(words, i + k) for k in range(TOKEN_WORDS))))))
+    """Hashes of the line's different words."""
+    return F.array_distinct(F.transform(words_between(F.lower(line), SPACES), lambda word: F.xxhash64(word)))
 
 
 def _prefix_length(n: Column, similarity: float) -> Column:

@@ -12,8 +12,7 @@ def expected(rows, similarity=0.8):
             continue
         kept = []
         for line in text.split("\n"):
-            words = line.lower().split()
-            words = {tuple(words[i:i + 5]) for i in range(max(len(words) - 4, 1))} if words else set()
+            words = set(line.lower().split())
             if not words or not any(len(words & e) >= similarity * len(words | e) - 1e-9 for e in earlier):
                 kept.append(line)
             if words:
@@ -29,19 +28,24 @@ def result(table):
 def test_equals_comparison_of_all_lines(spark, docs):
     rng = random.Random(5)
     words = [f"w{i}" for i in range(60)]
-    pool = [rng.choices(words, k=rng.randint(1, 60)) for _ in range(40)]
+    pool = [rng.choices(words, k=rng.randint(1, 25)) for _ in range(40)]
     rows = []
     for i in range(60):
         lines = []
         for _ in range(rng.randint(0, 6)):
             line = list(rng.choice(pool))
-            for _ in range(rng.randint(0, 2)):
-                line[rng.choice([0, 1, -1, rng.randrange(len(line))]) % len(line)] = rng.choice(words)
+            for _ in range(rng.randint(0, 3)):
+                line[rng.randrange(len(line))] = rng.choice(words)
             lines.append(" ".join(line))
         rows.append((i, "\n".join(lines)))
     assert result(docs(rows)) == expected(rows)
 
 
+def test_one_changed_word_in_the_middle(spark, docs):
+    line = "one two three four five six seven eight nine"
+    assert result(docs([(1, line), (2, line.replace("five", "other") + "\nnew")])) == {1: line, 2: "new"}
+
+
 def test_odd_rows(spark, docs):
     long = " ".join(f"x{i}" for i in range(20000))
     rows = [(1, None), (2, ""), (3, "\n\n"), (4, "a b c\n\nA  b c\n"), (None, "a b c"), (5, long), (6, f"{long} y\nnew"), (7, "only")]
