@@ -18,11 +18,12 @@ from pyspark.sql import types as T
 from tessitura.llm.scratch import Scratch
 
 #: A chunk has at least so many bytes, and ends where so many of the hash's top bits are zero ...
-LEAST_BYTES, ZERO_BITS = 24, 5
-#: ... or, lacking such a place, near this length.
-MOST_BYTES = 1024
-#: Neighbouring repeated chunks are removed if they have so many bytes in all; shorter phrases stay.
-LEAST_REMOVED = 96
+LEAST_BYTES, ZERO_BITS = 16, 5
+#: ... or, lacking such a place up to this length, where the hash is least.
+MOST_BYTES = 96
+#: Neighbouring repeated chunks are removed if they have so many bytes in all, or are the whole text; shorter phrases
+#: stay.  As the chunks at both ends of a passage differ, little more may be left of one with 50 words.
+LEAST_REMOVED = 32
 GEAR = np.random.default_rng(20).integers(0, 1 << 32, 256, dtype=np.uint32)
 
 
@@ -38,12 +39,11 @@ def chunk_ends(data: bytes) -> list[int]:
         rolling, width = wider, 2 * width
     whole = np.ones(len(raw), bool)
     whole[:-1] = raw[1:] & 0xC0 != 0x80
+    ranks = np.where(whole, rolling, np.uint32(0xFFFFFFFF))
     ends, start = [], 0
     for end in (np.flatnonzero((rolling >> np.uint32(32 - ZERO_BITS) == 0) & whole) + 1).tolist() + [len(raw)]:
         while end - start > MOST_BYTES:
-            start += MOST_BYTES
-            while not whole[start - 1]:
-                start -= 1
+            start += MOST_BYTES - int(ranks[start + LEAST_BYTES - 1:start + MOST_BYTES][::-1].argmin())
             ends.append(start)
         if end - start >= LEAST_BYTES or end == len(raw) > start:
             ends.append(end)
@@ -96,7 +96,7 @@ def _without(texts, repeated):
             else:
                 runs.append([chunk["start"], chunk["start"] + chunk["size"]])
         data = text.encode("utf-8", "replace")
-        left, _ = cut_spans(data, [(a, b) for a, b in runs if b - a >= LEAST_REMOVED])
+        left, _ = cut_spans(data, [(a, b) for a, b in runs if b - a >= LEAST_REMOVED or b - a == len(data)])
         out.append((left.decode("utf-8", "replace"), len(data) - len(left)))
     return pd.DataFrame(out, columns=["text", "n_removed"])
 

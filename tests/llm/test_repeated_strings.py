@@ -70,3 +70,14 @@ def test_later_passages_go(spark, docs):
     assert left[3] == "" and left[None] == own[3]
     assert own[0][:250] in left[2] and own[1][-250:] in left[2] and len(left[2]) < len(rows[0][1]) - 250
     assert remove_repeated_chunks(docs([])).count() == 0
+
+
+def test_short_copies_and_all_passages_of_fifty_words_go(spark, docs):
+    rng = random.Random(11)
+    text = lambda n: " ".join("".join(rng.choices("abcdefghij", k=rng.randint(1, 8))) for _ in range(n))
+    passages = [text(rng.randint(50, 60)) for _ in range(1000)]
+    rows = [(i, f"{text(20)} {p} {text(20)}") for i, p in enumerate(passages)]
+    rows += [(1000 + i, f"{text(23)} {p} {text(20)}") for i, p in enumerate(passages)]
+    found = {r.doc_id: r for r in remove_repeated_chunks(docs(rows + [(3000, "a short text"), (3001, "a short text")])).collect()}
+    assert [i for i in range(1000) if found[i].n_removed or not found[1000 + i].n_removed] == []
+    assert (found[3000].text, found[3001].text) == ("a short text", "")
