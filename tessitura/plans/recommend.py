@@ -19,6 +19,8 @@ from tessitura.operators.rows import top_k
 from tessitura.operators.vector_search import CosineScorer, blockwise_top_k
 
 GENRE_BUCKETS = 16
+#: So many audio vectors are scored against as many others at a time.
+AUDIO_BLOCK = 2048
 DURATION_SCALE = 600.0
 BIT_RATE_SCALE = 320.0
 
@@ -231,26 +233,17 @@ def filter_quiz_tracks(spark, source) -> DataFrame:
 
 
 def nearest_by_audio_approx(spark, source, k: int = 5) -> DataFrame:
-    """Approximate ``k`` nearest tracks by audio vector for every track with a vector.
+    """The ``k`` nearest tracks by audio vector for every track with a vector, with unrounded distances.
 
-    Candidates come from hyperplane signatures and sorted neighbourhoods; seeds
-    left with fewer than ``k`` candidates are completed by an exact search.
+    All pairs are scored, block by block: vectors of so many values lie about equally far apart, so that
+    bounds on distances rule out few pairs, and any fixed number of candidates loses neighbours
+    as the table grows.
     """
-    from tessitura.operators.lsh import approximate_neighbours
-    from tessitura.plans.load import AUDIO_VECTOR_SIZE
-
-    cat = Catalog.of(spark, source)
-    # The vectors feed signatures, both sides of the re-ranking and the exact completion.
-    vectors = nonzero_audio_vectors(cat).cache()
-    approx = approximate_neighbours(vectors, "track_id", "audio_vector", AUDIO_VECTOR_SIZE, k).cache()
-    short = approx.groupBy("seed").agg(F.count(F.lit(1)).alias("_n")).filter(F.col("_n") < k).select(
-        F.col("seed").alias("seed_track_id"))
-    missing = vectors.withColumnRenamed("track_id", "seed_track_id").join(
-        approx.select(F.col("seed").alias("seed_track_id")).distinct(), "seed_track_id", "left_anti")
-    weak = short.unionByName(missing.select("seed_track_id"))
-    exact = blockwise_top_k(vectors.withColumnRenamed("track_id", "seed_track_id").join(weak, "seed_track_id", "left_semi"),
-                            vectors, CosineScorer("audio_vector", "audio_vector", distance=True), k,
-                            request_key="seed_track_id", candidate_key="track_id", exclude_self=True)
-    kept = approx.join(weak.withColumnRenamed("seed_track_id", "seed"), "seed", "left_anti").select(
-        F.col("seed").alias("seed_track_id"), F.col("candidate").alias("track_id"), "distance")
-    return kept.unionByName(exact.select("seed_track_id", "track_id", F.col("score").alias("distance")))
+    # All vectors are on both sides of the search, and counted for each.
+    vectors = nonzero_audio_vectors(Catalog.of(spark, source)).cache()
+    # Twelve decimals only make equal vectors tie, so that the smaller id comes first.
+    best = blockwise_top_k(vectors.withColumnRenamed("track_id", "seed_track_id"), vectors,
+                           CosineScorer("audio_vector", "audio_vector", decimals=12, distance=True), k,
+                           request_key="seed_track_id", candidate_key="track_id", exclude_self=True,
+                           request_chunk=AUDIO_BLOCK, candidate_block=AUDIO_BLOCK)
+    return best.select("seed_track_id", "track_id", F.col("score").alias("distance"))

@@ -1,8 +1,9 @@
 import numpy as np
 from pyspark.sql import functions as F
 
+from tessitura.catalog import Catalog
 from tessitura.operators.vector_search import CosineScorer, blockwise_top_k, round_half_up
-from tessitura.plans.recommend import TasteScorer, content_vector
+from tessitura.plans.recommend import TasteScorer, content_vector, nearest_by_audio_approx
 
 
 def test_content_vector_example(spark):
@@ -56,3 +57,17 @@ def test_taste_similarity_example():
     s = scorer.score(req, cand)
     assert round(float(s[0, 0]), 6) == 0.75
     assert float(s[0, 1]) == 0.0
+
+
+def test_audio_neighbours_are_found_at_any_size(spark, scratch_dir):
+    for n in (500, 3000):
+        vectors = np.random.default_rng(n).standard_normal((n, 224))
+        spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "track_id long, audio_vector array<double>").write.parquet(
+            f"{scratch_dir}/{n}/temporal_features_vectors")
+        found = nearest_by_audio_approx(spark, Catalog(spark, scratch_dir, built=f"{scratch_dir}/{n}")).collect()
+        unit = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+        distances = 1 - unit @ unit.T
+        assert max(abs(r.distance - distances[r.seed_track_id, r.track_id]) for r in found) < 1e-9
+        np.fill_diagonal(distances, np.inf)
+        nearest = {(i, int(j)) for i, row in enumerate(np.argsort(distances)[:, :5]) for j in row}
+        assert len(found) == 5 * n and {(r.seed_track_id, r.track_id) for r in found} == nearest
