@@ -32,14 +32,17 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) -> Da
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keeps the document with the smallest doc_id of each group of near-duplicates.
+    """Keeps one document of each group of near-duplicates: the one with the smallest doc_id, then text hash.
 
-    Rows that repeat a doc_id count as one document.  Documents without a doc_id all stay.
+    Documents without a doc_id come last.  Rows with equal doc_id and text count as one document;
+    different texts are judged apart, even if they share a doc_id.
     """
-    kept = simhash.near_duplicates(docs).where("doc_id = component_id").select("doc_id").distinct()
-    rows = docs.select(F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("doc"), F.col("doc_id").alias("id"))
-    named = rows.where("id is not null").dropDuplicates(["id"]).join(kept, F.col("id") == F.col("doc_id"), "left_semi")
-    return named.unionByName(rows.where("id is null")).select("doc.*")
+    rows = docs.select(F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("doc"), F.col("doc_id").alias("d"), F.xxhash64("text").alias("t"))
+    place = F.struct(F.col("doc_id").isNull().alias("unnamed"), F.col("doc_id").alias("d"), F.xxhash64("text").alias("t"))
+    groups = simhash.near_duplicates(docs.select(place.alias("doc_id"), "text"))
+    kept = groups.where("doc_id = component_id").select(F.col("doc_id.d").alias("kept_d"), F.col("doc_id.t").alias("kept_t")).distinct()
+    return (rows.dropDuplicates(["d", "t"])
+            .join(kept, F.col("d").eqNullSafe(F.col("kept_d")) & (F.col("t") == F.col("kept_t")), "left_semi").select("doc.*"))
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

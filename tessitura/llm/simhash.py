@@ -19,6 +19,7 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tessitura.llm.components import connected_components
 from tessitura.llm.scratch import Scratch
@@ -104,13 +105,13 @@ def golay_keys(fingerprints: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def with_fingerprints(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
-    """doc_id and fp, the fingerprint as a signed long, of each row of a table with doc_id and text."""
+    """doc_id (of any type) and fp, the fingerprint as a signed long, of each row of a table with doc_id and text."""
     def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             prints = np.array([fingerprint(t.as_py(), shingle_words) for t in batch.column(1)], np.uint64)
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(prints.view(np.int64))], ["doc_id", "fp"])
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(hashed, "doc_id long, fp long")
+    return docs.select("doc_id", "text").mapInArrow(hashed, T.StructType([docs.schema["doc_id"], T.StructField("fp", T.LongType())]))
 
 
 def linked_fingerprints(prints: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
@@ -133,7 +134,7 @@ def linked_fingerprints(prints: DataFrame, max_bits: int = MAX_BITS) -> DataFram
 def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
     """doc_id, fp and component_id (the smallest doc_id that links lead to) of each document.
 
-    Needs columns doc_id and text and returns one row for each row.  A null or empty text has
+    Needs columns doc_id (of any type that can be ordered) and text and returns one row for each row.  A null or empty text has
     fingerprint zero and is linked like any other.  Null doc_ids are never a component_id unless
     a component has no other.
     """
@@ -149,5 +150,5 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bit
 
 def simhash_components(spark: SparkSession, folder: str) -> DataFrame:
     """Every document with its fingerprint in hexadecimal and the smallest doc_id of its group."""
-    found = near_duplicates(spark.read.parquet(f"{folder}/documents.parquet"))
+    found = near_duplicates(spark.read.parquet(f"{folder}/documents.parquet").select(F.col("doc_id").cast("long"), "text"))
     return found.select("doc_id", F.lower(F.lpad(F.hex("fp"), 16, "0")).alias("fingerprint"), "component_id")
