@@ -25,8 +25,8 @@ RICH_TEXT_TAGS = (
     "p br div span b i u em strong ul a li font table tbody tr thead td font-face "
     "center iframe col img h4 h3 h2 ol sup blockquote hr w m xml"
 ).split()
-# One of these tags, opening or closing, or a character that descriptions don't keep.
-_KNOWN_TAG = "(?i)<[/\\s]*(?:%s)(?![A-Za-z0-9_])[^>]*>" % "|".join(RICH_TEXT_TAGS)
+# An opening or closing tag with one of these names and any attributes.
+_KNOWN_TAG = r"(?i)</?(%s)(\s[^>]*)?/?>" % "|".join(RICH_TEXT_TAGS)
 _DROPPED_CHARACTERS = r"[\]+*\t\n]"
 _ANY_P_TAG = "</?p[^>]*>"
 
@@ -133,6 +133,14 @@ def quoted_items(c) -> Column:
                   F.regexp_extract_all(col_of(c), F.lit(r"'([^']*)'"), F.lit(1)))
 
 
+def flat_list(c) -> Column:
+    """A list literal's items joined with commas, without the quotes and white space around them; other text trimmed."""
+    c = col_of(c)
+    parts = F.split(F.substr(c, F.lit(2), F.greatest(F.char_length(c) - 2, F.lit(0))), ",")
+    bare = F.transform(parts, lambda part: F.btrim(F.btrim(trim_space(part), F.lit("'")), F.lit('"')))
+    return F.when(c.startswith("[") & c.endswith("]"), F.array_join(bare, ",")).otherwise(trim_space(c))
+
+
 def comma_integers(c) -> Column:
     """Integers of a comma-separated id list; empty or non-numeric parts vanish."""
     parts = F.split(F.coalesce(col_of(c), F.lit("")), ",")

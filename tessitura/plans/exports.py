@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from tessitura.catalog import Catalog
+from tessitura.functions.text import flat_list
 from tessitura.plans.browse import track_details
 from tessitura.sources.files import nan_to_null_deep, write_csv, write_json_lines
 
@@ -33,3 +34,10 @@ def export_track_json(spark, source, path: str | None = None) -> DataFrame:
     if target:
         write_json_lines(df, target)
     return df.select("track_id", "track_title", "genre_titles", "first_album_id", "first_artist_id")
+
+
+def flatten_list_literals(spark, source) -> DataFrame:
+    """The track export with list literals as comma-separated text and all other text trimmed."""
+    cat = Catalog.of(spark, source)
+    export = cat.raw("track_export")
+    return cat.publish("track_export_flat", export.select(*(flat_list(c).alias(c) if kind == "string" else c for c, kind in export.dtypes)))

@@ -131,7 +131,7 @@ def delete_playlists(spark, source, before: str = DELETE_BEFORE) -> DataFrame:
         cat.publish("playlist_header", headers.join(gone, "playlist_id", "left_anti"))
         cat.publish("playlist_entry", entries.join(gone, "playlist_id", "left_anti"))
         lost = cleared.select("user_id", F.lit("track").alias("target_type"), F.col("track_id").alias("target_id"))
-        cat.publish("reaction_state", state.join(lost, lost.columns, "left_anti"))
+        cat.publish("user_reaction", state.join(lost, lost.columns, "left_anti"))
         per_user = cleared.groupBy("user_id").agg(F.collect_set(F.col("track_id").cast("string")).alias("lost"))
         left = F.array_join(F.filter(F.split("user_favorite_tracks", ","), lambda part: ~F.array_contains("lost", part)), ",")
         cat.publish("favorite", favorites.join(per_user, "user_id", "left").withColumn(
@@ -167,20 +167,26 @@ def save_favorites(spark, source) -> DataFrame:
     return stored.join(requests, "user_id", "full").select("user_id", *chosen)
 
 
-def record_quizzes(spark, source) -> DataFrame:
-    """Stores a quiz for each playlist of a known user: a header with score 0, and its tracks in order."""
-    cat = Catalog.of(spark, source)
+def stored_quizzes(cat: Catalog) -> tuple[DataFrame, DataFrame]:
+    """A quiz for each playlist of a known user that holds loaded tracks: the headers, and the tracks in order."""
     headers = cat.raw("playlist_header").join(
         cat.raw("user_account").select(F.col("user_id").alias("owner_user_id")), "owner_user_id", "left_semi")
     items = cat.raw("playlist_entry").join(cat.table("tracks"), "track_id", "left_semi")
     totals = items.groupBy("playlist_id").agg(F.count("*").cast("int").alias("total_tracks"))
-    quizzes = headers.join(totals, "playlist_id").withColumnsRenamed({"playlist_id": "quiz_id", "owner_user_id": "user_id"})
-    tracks = items.select(F.col("playlist_id").alias("quiz_id"), "track_id",
-                          _numbered("playlist_id", "position", "track_id").alias("track_order"), F.lit(False).alias("is_guessed"))
-    rows = quizzes.select("quiz_id", "user_id", "total_tracks").join(tracks, "quiz_id").select(
-        "quiz_id", "user_id", "track_order", "track_id", "total_tracks", "is_guessed")
+    quizzes = headers.join(totals, "playlist_id").select(
+        F.col("playlist_id").alias("quiz_id"), F.col("owner_user_id").alias("user_id"), F.col("playlist_name").alias("quiz_name"), "created_at",
+        "total_tracks", F.lit(QUIZ_SECONDS).alias("difficulty"), F.lit(0).alias("score"))
+    tracks = items.select(F.col("playlist_id").alias("quiz_id"), _numbered("playlist_id", "position", "track_id").alias("track_order"),
+                          "track_id", F.lit(False).alias("is_guessed"))
+    return quizzes, tracks.join(quizzes, "quiz_id", "left_semi")
+
+
+def record_quizzes(spark, source) -> DataFrame:
+    """Stores a quiz for each playlist of a known user: a header with score 0, and its tracks in order."""
+    cat = Catalog.of(spark, source)
+    quizzes, tracks = stored_quizzes(cat)
     if cat.output:
-        cat.publish("quiz", quizzes.select("quiz_id", "user_id", F.col("playlist_name").alias("quiz_name"), "created_at", "total_tracks",
-                                           F.lit(QUIZ_SECONDS).alias("difficulty"), F.lit(0).alias("score")))
-        cat.publish("quiz_track", rows.select("quiz_id", "track_order", "track_id", "is_guessed"))
-    return rows
+        cat.publish("quiz", quizzes)
+        cat.publish("quiz_track", tracks)
+    return quizzes.select("quiz_id", "user_id", "total_tracks").join(tracks, "quiz_id").select(
+        "quiz_id", "user_id", "track_order", "track_id", "total_tracks", "is_guessed")

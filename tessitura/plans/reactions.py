@@ -197,21 +197,19 @@ def sync_liked_items(headers: DataFrame, entries: DataFrame, events: DataFrame,
                      new_id_base: int) -> DataFrame:
     """Final liked-playlist items with dense positions; new playlists get ``base + user_id``.
 
-    ``add_seq`` tells which event added an item.  Entries that carry it from earlier events keep their
-    place when they are liked again, so that a log applied in pieces gives the order of the whole log.
+    Items that no event removes keep their place, also if they are liked again.  Others follow in the order in which
+    they were added.  ``add_seq`` tells which event did so, and is null for items from before the log; entries
+    that carry it from earlier events make a log applied in pieces give the order of the whole log.
     """
     liked = liked_playlists(headers)
     if "add_seq" not in entries.columns:
         entries = entries.withColumn("add_seq", F.lit(None).cast("bigint"))
     start = entries.join(liked, "playlist_id").select("user_id", "track_id", "position", "add_seq")
     decided = _decide(_membership_events(events))
-    keep = (start.join(decided.drop("add_seq"), ["user_id", "track_id"], "left")
-            .filter(F.col("last_kind").isNull()).select("user_id", "track_id", "position", "add_seq"))
-    before = start.groupBy("user_id", "track_id").agg(F.min("add_seq").alias("_before"))
-    first_add = F.when(F.col("last_remove").isNull(), F.coalesce("_before", "add_seq")).otherwise(F.col("add_seq"))
-    added = (decided.filter(F.col("last_kind") == "add").join(before, ["user_id", "track_id"], "left")
-             .select("user_id", "track_id", F.lit(None).cast("int").alias("position"), first_add.alias("add_seq")))
-    items = keep.unionByName(added)
+    never_removed = start.join(decided.where("last_remove is not null"), ["user_id", "track_id"], "left_anti")
+    added = (decided.filter(F.col("last_kind") == "add").join(never_removed, ["user_id", "track_id"], "left_anti")
+             .select("user_id", "track_id", F.lit(None).cast("int").alias("position"), "add_seq"))
+    items = never_removed.unionByName(added)
     owners = items.select("user_id").distinct().join(liked, "user_id", "left").withColumn(
         "playlist_id", F.coalesce("playlist_id", F.lit(new_id_base) + F.col("user_id")))
     w = Window.partitionBy("user_id").orderBy(F.col("add_seq").isNotNull(), F.coalesce("add_seq", "position"), "track_id")

@@ -69,7 +69,7 @@ def test_replace_fails_as_a_whole(spark, cat):
 def test_delete_clears_the_owners_reactions_and_favorites(spark, cat):
     assert rows(playlists.delete_playlists(spark, cat)) == [(10, 2, 1, 2), (13, 1, 0, 0)]
     assert {r[0] for r in rows(written(cat, "playlist_entry"))} == {r[0] for r in rows(written(cat, "playlist_header"))} == {11, 12}
-    assert [r[:3] for r in rows(written(cat, "reaction_state"))] == [(1, "artist", 7), (2, "track", 1)]
+    assert [r[:3] for r in rows(written(cat, "user_reaction"))] == [(1, "artist", 7), (2, "track", 1)]
     assert rows(written(cat, "favorite").select("user_id", "user_favorite_tracks")) == [(1, "5, 1"), (2, "5, 4")]
 
 

@@ -55,3 +55,7 @@ def test_a_repeated_like_keeps_its_place(spark):
     held = first.drop("user_id")
     assert tracks(reactions.sync_liked_items(headers, held, likes((1, 3, True)), 100)) == [9, 1, 2]
     assert tracks(reactions.sync_liked_items(headers, held, likes((1, 3, False), (1, 4, True)), 100)) == [9, 2, 1]
+    # An item from before the log keeps its place when it is liked again, and loses it when it is removed.
+    assert tracks(reactions.sync_liked_items(headers, entries, likes((1, 1, True), (9, 2, True)), 100)) == [9, 1]
+    assert tracks(reactions.sync_liked_items(headers, held, likes((9, 3, True)), 100)) == [9, 1, 2]
+    assert tracks(reactions.sync_liked_items(headers, held, likes((9, 3, False), (9, 4, True)), 100)) == [1, 2, 9]

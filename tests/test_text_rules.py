@@ -33,6 +33,7 @@ def test_rich_text_rule(spark):
     # Made-up description mixing listed tags, <pre>, an unlisted heading and stray characters.
     assert one(spark, T.clean_rich_text, "<P>a+b [c]*<pre>x</pre><h1>y</h1>") == "ab [cx<h1>y</h1>"
     assert one(spark, T.clean_rich_text, None) == ""
+    assert one(spark, T.clean_rich_text, "<bé><//b><b><bb><BR/><br /><a href='x'>y</A><m/>") == "<bé><//b><bb>y"
     assert one(spark, T.clean_rich_text, "<abbr>k</abbr>\tz") == "<abbr>k</abbr>z"
 
 
@@ -59,3 +60,9 @@ def test_dates(spark):
     assert one(spark, us, "NULL") is None
     assert one(spark, T.year_or_us_date, " 1972 ") == dt.date(1972, 1, 1)
     assert one(spark, T.year_or_us_date, "1/1/1960") == dt.date(1960, 1, 1)
+
+
+def test_flat_lists(spark):
+    given = ["['a', 'b']", "[3, 41]", " [3]", "", "[]", "[", "[ '\"a b\"' , \"'c'\",]", "\u00a0x y\u2003", None, "['a,b']"]
+    found = spark.createDataFrame([(i, t) for i, t in enumerate(given)], "i int, t string").select("i", T.flat_list("t")).collect()
+    assert [t for _, t in sorted(map(tuple, found))] == ["a,b", "3,41", "[3]", "", "", "[", "a b,'c',", "x y", None, "a,b"]
