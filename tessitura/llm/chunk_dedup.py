@@ -9,13 +9,13 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tessitura.llm.scratch import Scratch
 
 #: A chunk has at least so many bytes, and ends where so many of the hash's top bits are zero ...
 LEAST_BYTES, ZERO_BITS = 16, 5
@@ -59,13 +59,13 @@ def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for row, text in enumerate(piece.column(2)):
                 data, start = (text.as_py() or "").encode("utf-8", "replace"), 0
                 for end in chunk_ends(data):
-                    digests.append(xxhash.xxh3_128_digest(data[start:end]))
+                    digests.append(xxhash.xxh3_128_digest(data[start:end])[:12])
                     rows.append(row), starts.append(start), sizes.append(end - start)
                     start = end
-            at = pa.array(rows, pa.int64())
+            at, halves = pa.array(rows, pa.int64()), np.frombuffer(b"".join(digests), "<i4").reshape(-1, 3)
             yield pa.RecordBatch.from_arrays(
-                [piece.column(0).take(at), piece.column(1).take(at), pa.array(starts, pa.int32()), pa.array(sizes, pa.int32()), pa.array(digests, pa.binary())],
-                ["d", "t", "start", "size", "digest"])
+                [piece.column(0).take(at), piece.column(1).take(at), pa.array(np.array(starts, np.int64) << 32 | np.array(sizes, np.int64)),
+                 pa.array(np.ascontiguousarray(halves[:, :2]).view(np.int64).ravel()), pa.array(halves[:, 2])], ["d", "t", "span", "h1", "h2"])
 
 
 def cut_spans(data: bytes, spans: list[tuple[int, int]]) -> tuple[bytes, int]:
@@ -80,43 +80,50 @@ def cut_spans(data: bytes, spans: list[tuple[int, int]]) -> tuple[bytes, int]:
     return b"".join([*kept, data[at:]]), runs
 
 
-@F.pandas_udf(T.StructType().add("text", "string").add("n_removed", "long"))
-def _without(texts, repeated):
-    import pandas as pd
+def _without(least_removed: int):
+    @F.pandas_udf(T.StructType().add("text", "string").add("n_removed", "long"))
+    def without(texts, repeated):
+        return pd.DataFrame(_shortened(texts, repeated, least_removed), columns=["text", "n_removed"])
+    return without
 
+
+def _shortened(texts, repeated, least_removed: int) -> list[tuple[str | None, int]]:
     out = []
     for text, chunks in zip(texts, repeated):
         if text is None or chunks is None:
             out.append((text, 0))
             continue
         runs: list[list[int]] = []
-        for chunk in sorted(chunks, key=lambda c: c["start"]):
-            if runs and runs[-1][1] == chunk["start"]:
-                runs[-1][1] += chunk["size"]
+        for span in sorted(chunks):
+            start, size = int(span) >> 32, int(span) & 0xFFFFFFFF
+            if runs and runs[-1][1] == start:
+                runs[-1][1] += size
             else:
-                runs.append([chunk["start"], chunk["start"] + chunk["size"]])
+                runs.append([start, start + size])
         data = text.encode("utf-8", "replace")
-        left, _ = cut_spans(data, [(a, b) for a, b in runs if b - a >= LEAST_REMOVED or b - a == len(data)])
+        left, _ = cut_spans(data, [(a, b) for a, b in runs if b - a >= least_removed or b - a == len(data)])
         out.append((left.decode("utf-8", "replace"), len(data) - len(left)))
-    return pd.DataFrame(out, columns=["text", "n_removed"])
+    return out
 
 
-def remove_repeated_chunks(docs: DataFrame) -> DataFrame:
+def remove_repeated_chunks(docs: DataFrame, least_removed: int = LEAST_REMOVED) -> DataFrame:
     """doc_id, text without passages that stand earlier in the corpus, and n_removed (bytes).
 
     The first place of a chunk, by doc_id (null first) and position, keeps it.  Null texts stay null.
-    Repeated rows count as one document and get equal results.
+    Repeated rows count as one document and get equal results.  With ``least_removed`` 0, every repeated chunk goes.
     """
-    scratch = Scratch(docs.sparkSession)
     rows = docs.select(F.col("doc_id").alias("d"), F.xxhash64("text").alias("t"), "text")
-    chunks = scratch.save(rows.mapInArrow(_chunks, "d long, t long, start int, size int, digest binary"))
-    firsts = (chunks.groupBy("digest").agg(F.min(F.struct("d", "t", "start")).alias("first"), F.count("*").alias("n"))
+    # Cutting the texts twice costs less than keeping all chunks, which take more room than the texts.  The hash
+    # only tells rows of one doc_id apart, so most of its bits are left out where there is a doc_id.
+    short = rows.withColumn("t", F.when(F.col("d").isNull(), F.col("t")).otherwise(F.shiftrightunsigned("t", 40)))
+    chunks = short.mapInArrow(_chunks, "d long, t long, span long, h1 long, h2 int")
+    firsts = (chunks.groupBy("h1", "h2").agg(F.min(F.struct("d", "t", "span")).alias("first"), F.count("*").alias("n"))
               .where("n > 1").drop("n"))
-    repeated = (chunks.join(firsts, "digest").where(F.struct("d", "t", "start") != F.col("first"))
+    repeated = (chunks.join(firsts, ["h1", "h2"]).where(F.struct("d", "t", "span") != F.col("first"))
                 .groupBy(F.col("d").alias("rd"), F.col("t").alias("rt"))
-                .agg(F.collect_set(F.struct("start", "size")).alias("repeated")))
-    found = rows.join(repeated, F.col("d").eqNullSafe(F.col("rd")) & (F.col("t") == F.col("rt")), "left")
-    return found.select(F.col("d").alias("doc_id"), _without("text", "repeated").alias("r")).select("doc_id", "r.text", "r.n_removed")
+                .agg(F.collect_set("span").alias("repeated")))
+    found = short.join(repeated, F.col("d").eqNullSafe(F.col("rd")) & (F.col("t") == F.col("rt")), "left")
+    return found.select(F.col("d").alias("doc_id"), _without(least_removed)("text", "repeated").alias("r")).select("doc_id", "r.text", "r.n_removed")
 
 
 def chunk_dedup(spark: SparkSession, folder: str) -> DataFrame:
