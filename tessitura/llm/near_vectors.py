@@ -129,7 +129,7 @@ def _links(different: DataFrame, similarity: float, scratch: Scratch) -> DataFra
     sizes = placed.groupBy("label", "cell").agg(
         F.min(F.when(F.col("role") == CORE, F.col("node"))).alias("first_core"), F.sum(F.when(F.col("role") == CORE, F.col("n"))).alias("in_core"),
         *(F.ceil(F.count_if(F.col("role") == role) / BLOCK_VECTORS).cast("int").alias(name) for role, name in enumerate(["core_blocks", "home_blocks", "guest_blocks", "ring_blocks"])))
-    rows = placed.join(sizes, ["label", "cell"])
+    rows = placed.join(scratch.save(sizes), ["label", "cell"])
     core = (rows.where((F.col("role") == CORE) & (F.col("in_core") > F.col("n")))
             .select("node", (F.col("in_core") - F.col("n")).alias("links"), F.col("first_core").alias("other")))
     # Blocks are numbered core, ring, home, guest; a core meets its ring, and home vectors meet each other and guests.
@@ -154,7 +154,7 @@ def _links(different: DataFrame, similarity: float, scratch: Scratch) -> DataFra
            .when(F.col("role") == GUEST, before(upto(starts[HOME], starts[GUEST])))
            .otherwise(F.concat(before(upto(starts[HOME], F.col("block"))), behind(upto(F.col("block"), start)))))
     compared = (rows.withColumn("block", block.cast("int")).select("node", "n", "v", "label", "cell", "block", F.explode(met).alias("pair"))
-                .select("node", "n", "v", "label", "cell", "block", "pair.*")
+                .select("node", "n", "v", "label", "cell", "block", "pair.*").repartition("label", "cell", "first", "second")  # not only by cell
                 .groupBy("label", "cell", "first", "second").applyInArrow(_linked(similarity), "node long, links long, other long"))
     return scratch.save(compared.unionByName(core))
 
