@@ -15,12 +15,11 @@ from pyspark.sql import functions as F
 
 from tessitura.catalog import Catalog
 from tessitura.functions.text import comma_integers
+from tessitura.operators.code_search import nearest_by_codes
 from tessitura.operators.rows import top_k
 from tessitura.operators.vector_search import CosineScorer, blockwise_top_k
 
 GENRE_BUCKETS = 16
-#: So many audio vectors are scored against as many others at a time.
-AUDIO_BLOCK = 2048
 DURATION_SCALE = 600.0
 BIT_RATE_SCALE = 320.0
 
@@ -231,19 +230,7 @@ def filter_quiz_tracks(spark, source) -> DataFrame:
     return by_genre.select(F.col("term").alias("genre"), "popularity", "track_type", "track_id")
 
 
-
 def nearest_by_audio_approx(spark, source, k: int = 5) -> DataFrame:
-    """The ``k`` nearest tracks by audio vector for every track with a vector, with unrounded distances.
-
-    All pairs are scored, block by block: vectors of so many values lie about equally far apart, so that
-    bounds on distances rule out few pairs, and any fixed number of candidates loses neighbours
-    as the table grows.
-    """
-    # All vectors are on both sides of the search, and counted for each.
-    vectors = nonzero_audio_vectors(Catalog.of(spark, source)).cache()
-    # Twelve decimals only make equal vectors tie, so that the smaller id comes first.
-    best = blockwise_top_k(vectors.withColumnRenamed("track_id", "seed_track_id"), vectors,
-                           CosineScorer("audio_vector", "audio_vector", decimals=12, distance=True), k,
-                           request_key="seed_track_id", candidate_key="track_id", exclude_self=True,
-                           request_chunk=AUDIO_BLOCK, candidate_block=AUDIO_BLOCK)
-    return best.select("seed_track_id", "track_id", F.col("score").alias("distance"))
+    """About the ``k`` nearest tracks by audio vector for every track with a vector, with unrounded distances."""
+    vectors = nonzero_audio_vectors(Catalog.of(spark, source)).select(F.col("track_id").alias("id"), F.col("audio_vector").alias("vector"))
+    return nearest_by_codes(vectors, k).select(F.col("seed").alias("seed_track_id"), F.col("id").alias("track_id"), "distance")
