@@ -8,9 +8,12 @@ group-by aggregations with a pre-limited ``row_number``.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import add
+
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tessitura.catalog import Catalog
@@ -63,17 +66,39 @@ def favorite_track_seeds(cat: Catalog) -> DataFrame:
         "user_id", F.explode(comma_integers("user_favorite_tracks")).alias("track_id"))
 
 
+def cosine(a: str, b: str, dim: int) -> Column:
+    """Cosine of two array columns of a known length; 0 where one is all zero."""
+    dot = lambda x, y: reduce(add, (F.col(x)[i] * F.col(y)[i] for i in range(dim)))
+    norms = F.sqrt(dot(a, a)) * F.sqrt(dot(b, b))
+    return F.when(norms > 0, dot(a, b) / norms).otherwise(0.0)
+
+
 def similar_tracks(spark, source, k: int = 10) -> DataFrame:
-    """Per user, the ``k`` tracks closest in content to the mean of their favourite tracks."""
+    """Per user, the ``k`` tracks closest in content to the mean of their favourite tracks.
+
+    Many tracks share a vector, so users are compared with the different vectors only.  A vector stands for its tracks
+    in the order of their ids and is named by the first.  Of the vectors without a favourite track of
+    the user, the best ``k`` hold the best ``k`` tracks; those with one are looked at besides.
+    """
     cat = Catalog.of(spark, source)
-    vectors = cat.table("track_vectors")
+    dim, vectors = 2 + GENRE_BUCKETS, cat.table("track_vectors")
+    different = vectors.groupBy("vector").agg(F.min("track_id").alias("first_track"))
     seeds = favorite_track_seeds(cat).join(vectors, "track_id")
-    profiles = mean_vector(seeds, "user_id", "vector", 2 + GENRE_BUCKETS).join(
-        seeds.groupBy("user_id").agg(F.collect_set("track_id").alias("seeds")), "user_id")
-    best = blockwise_top_k(profiles, vectors, CosineScorer("profile", "vector", decimals=4), k,
-                           request_key="user_id", candidate_key="track_id", exclude_col="seeds")
+    profiles = mean_vector(seeds, "user_id", "vector", dim)
+    own = (seeds.select("user_id", "track_id", "vector").distinct().join(different, "vector")
+           .groupBy("user_id", "first_track", "vector").agg(F.count("*").alias("held")))
+    requests = profiles.join(own.groupBy("user_id").agg(F.collect_list("first_track").alias("held_vectors")), "user_id")
+    best = blockwise_top_k(requests, different, CosineScorer("profile", "vector", decimals=4), k,
+                           request_key="user_id", candidate_key="first_track", exclude_col="held_vectors")
+    chosen = best.select("user_id", "first_track", "score", F.lit(0).alias("held")).unionByName(
+        own.join(profiles, "user_id").select("user_id", "first_track", F.round(cosine("profile", "vector", dim), 4).alias("score"), "held"))
+    most = own.agg(F.max("held")).first()[0] or 0
+    tracks = top_k(vectors.join(different, "vector").select("first_track", "track_id"), "first_track", [F.asc("track_id")], k + most, rank_col="place")
+    found = (chosen.join(tracks, "first_track").where(F.col("place") <= k + F.col("held"))
+             .join(seeds.select("user_id", "track_id"), ["user_id", "track_id"], "left_anti"))
+    ranked = top_k(found, "user_id", [F.desc("score"), F.asc("track_id")], k)
     artists = cat.table("credit_summary").select("track_id", F.col("smallest_artist_id").alias("artist_id"))
-    return best.join(artists, "track_id", "left").select("user_id", "rank", "track_id", "score", "artist_id")
+    return ranked.join(artists, "track_id", "left").select("user_id", "rank", "track_id", "score", "artist_id")
 
 
 def recommend_tracks(spark, source, k: int = 10) -> DataFrame:

@@ -3,7 +3,7 @@ from pyspark.sql import functions as F
 
 from tessitura.catalog import Catalog
 from tessitura.operators.vector_search import CosineScorer, blockwise_top_k, round_half_up
-from tessitura.plans.recommend import TasteScorer, content_vector, nearest_by_audio_approx
+from tessitura.plans.recommend import TasteScorer, content_vector, nearest_by_audio_approx, similar_tracks
 
 
 def test_content_vector_example(spark):
@@ -71,3 +71,26 @@ def test_audio_neighbours_are_found_at_any_size(spark, scratch_dir):
         np.fill_diagonal(distances, np.inf)
         nearest = {(i, int(j)) for i, row in enumerate(np.argsort(distances)[:, :5]) for j in row}
         assert len(found) == 5 * n and {(r.seed_track_id, r.track_id) for r in found} == nearest
+
+
+def test_similar_tracks_equal_comparison_of_all_tracks(spark):
+    rng = np.random.default_rng(6)
+    kinds = np.concatenate((np.zeros((1, 18)), rng.integers(0, 3, (12, 18)) / 2, np.eye(18)[:3], 2 * np.eye(18)[:1]))
+    vectors = {int(i): kinds[rng.integers(len(kinds))] for i in rng.permutation(400)[:200]}
+    lists = {u: [int(i) for i in rng.choice(400, rng.integers(0, 60))] for u in range(30)}
+    lists |= {90: [i for i, v in vectors.items() if (v == kinds[3]).all()], 91: sorted(vectors)[:-4]}
+    cat = Catalog(spark, "none")
+    cat.raw = {"favorite_list": spark.createDataFrame([(u, ", ".join(map(str, ids))) for u, ids in lists.items()], "user_id long, user_favorite_tracks string")}.__getitem__
+    cat.pin("track_vectors", spark.createDataFrame([(i, v.tolist()) for i, v in vectors.items()], "track_id long, vector array<double>"))
+    cat.pin("credit_summary", spark.createDataFrame([(i, i + 1) for i in vectors if i % 2], "track_id long, smallest_artist_id long"))
+    want = []
+    for user, ids in lists.items():
+        known = [vectors[i] for i in ids if i in vectors]
+        if known:
+            profile, others = np.mean(known, axis=0), sorted(set(vectors) - set(ids))
+            norms = np.array([np.linalg.norm(vectors[i]) for i in others]) * np.linalg.norm(profile)
+            dots = np.array([vectors[i] @ profile for i in others])
+            scores = round_half_up(np.where(norms > 0, dots / np.where(norms > 0, norms, 1), 0), 4)
+            best = sorted(zip(-scores, others))[:10]
+            want += [(user, rank, i, -score + 0.0, i + 1 if i % 2 else None) for rank, (score, i) in enumerate(best, 1)]
+    assert sorted(tuple(r) for r in similar_tracks(spark, cat).collect()) == sorted(want)
