@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tessitura.catalog import Catalog
+from tessitura.operators.selection import percentiles
 
 AUDIO_PCA_FEATURES = ["acousticness", "danceability", "energy", "instrumentalness", "speechiness", "tempo"]
 ENGAGEMENT_FEATURES = ["track_listens", "track_favorites", "track_interest"]
@@ -29,7 +30,7 @@ LISTENS_CLASSES = ["Few listens", "Moderate listens", "Popular", "Very popular"]
 
 # ---------------------------------------------------------------- outliers and box plots
 def quartiles(df: DataFrame, col: str) -> tuple[float, float]:
-    q1, q3 = df.agg(F.percentile(col, 0.25), F.percentile(col, 0.75)).first()
+    q1, q3 = percentiles(df, col, [0.25, 0.75])
     return q1, q3
 
 
@@ -166,12 +167,9 @@ def quantile_classes(values, edges: list[float], labels: list[str]) -> "F.Column
 
 def contingency_rows(spark, source) -> DataFrame:
     tracks = Catalog.of(spark, source).table("tracks")
-    edges = list(tracks.agg(F.min("track_listens"), F.percentile("track_listens", 0.25),
-                            F.percentile("track_listens", 0.5), F.percentile("track_listens", 0.75),
-                            F.max("track_listens")).first())
+    edges = percentiles(tracks, "track_listens", [0.0, 0.25, 0.5, 0.75, 1.0])
     if edges[0] is None:
         raise ValueError("no listens to bin")
-    edges = [float(e) for e in edges]
     classes = tracks.select(duration_class(F.col("track_duration")).alias("duration_class"),
                             quantile_classes(F.col("track_listens"), edges, LISTENS_CLASSES).alias("listens_class"))
     return classes.filter(F.col("duration_class").isNotNull() & F.col("listens_class").isNotNull())
