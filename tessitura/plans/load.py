@@ -19,7 +19,8 @@ from tessitura.catalog import Catalog
 from tessitura.functions import text as T
 from tessitura.operators.references import check_references, count_by
 from tessitura.operators.rows import keep_first, keep_last
-from tessitura.sources.tables import require_columns
+from tessitura.sources.files import read_csv_headed
+from tessitura.sources.tables import require_columns, write_table
 
 AUDIO_FEATURES = ["acousticness", "danceability", "energy", "instrumentalness",
                   "liveness", "speechiness", "tempo", "valence"]
@@ -274,6 +275,15 @@ def load_publishers(spark, source) -> DataFrame:
     return cat.publish("publisher", cat.table("publishers"))
 
 
+# ---------------------------------------------------------------- CSV import
+def import_tracks_csv(spark, path: str, output: str | None = None) -> DataFrame:
+    """A track export as CSV with several header rows, as text but for the ids; rows with too many fields are reported."""
+    rows, rejects = read_csv_headed(spark, path, "track_id")
+    if output:
+        write_table(rejects, output, "track_import_rejects")
+    return rows.withColumns({c: F.col(c).cast("bigint") for c in ("track_id", "line_no") if c in rows.columns})
+
+
 # ---------------------------------------------------------------- credits
 def build_credit_links(cat: Catalog) -> DataFrame:
     links = cat.raw("track_export").select(

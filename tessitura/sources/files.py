@@ -22,6 +22,37 @@ def read_csv_tolerant(spark: SparkSession, path: str, columns: list[str],
             .option("encoding", "UTF-8").schema(schema).csv(path))
 
 
+def read_csv_headed(spark: SparkSession, path: str, key: str, within: int = 10) -> tuple[DataFrame, DataFrame]:
+    """A CSV file, or a folder of them, whose column names are spread over several rows; returns rows and rejects.
+
+    The header ends at the first of the first rows that has the cell ``key``, in any case; all files have
+    the same header.  A column's name is its non-empty header cells, trimmed, joined with ``_`` and in lower case.
+    All values are text and stay as they are, but empty ones are NULL.  Rows with too many fields go to
+    the rejects (file, first_field, record); missing fields are NULL.  Each file is read by one task.
+    """
+    options = {"multiLine": True, "escape": '"', "encoding": "UTF-8"}
+    width = len(spark.read.options(**options).csv(path).columns)
+    cells = [f"_c{i}" for i in range(width)]
+    schema = StructType([StructField(c, StringType()) for c in [*cells, "_record"]])
+    rows = spark.read.options(**options, columnNameOfCorruptRecord="_record").schema(schema).csv(path).select(
+        "*", F.input_file_name().alias("_file"), F.monotonically_increasing_id().alias("_at"))
+    # Ids follow the order of rows in a partition, and no file is split.
+    starts = rows.groupBy("_file").agg(F.min("_at").alias("_start"))
+    placed = rows.join(starts, "_file").withColumn("_row", F.col("_at") - F.col("_start"))
+    first_file = starts.agg(F.min("_file")).first()[0]
+    top = placed.where((F.col("_file") == first_file) & (F.col("_row") < within)).orderBy("_row").select(*cells).collect()
+    ends = [i for i, row in enumerate(top, 1) if any((cell or "").strip().lower() == key for cell in row)]
+    if not ends:
+        raise ValueError(f"none of the first {within} rows has a cell '{key}'")
+    names = ["_".join(cell.strip() for cell in column if cell and cell.strip()).lower() for column in zip(*top[:ends[0]])]
+    data = placed.where(F.col("_row") >= ends[0])
+    # What is left of a record without its quoted parts has a comma between any two fields.
+    separators = F.length(F.regexp_replace("_record", '"[^"]*"|[^,"]', ""))
+    too_long = F.coalesce(separators >= width, F.lit(False))
+    kept = data.where(~too_long).select(*(F.nullif(F.col(c), F.lit("")).alias(name) for c, name in zip(cells, names)))
+    return kept, data.where(too_long).select(F.col("_file").alias("file"), F.col("_c0").alias("first_field"), F.col("_record").alias("record"))
+
+
 def _csv_ready(df: DataFrame) -> DataFrame:
     """Arrays and structs become their JSON text, which CSV can hold."""
     cols = []
@@ -33,9 +64,11 @@ def _csv_ready(df: DataFrame) -> DataFrame:
     return df.select(*cols)
 
 
-def write_csv(df: DataFrame, path: str, null_value: str = "NULL", mode: str = "overwrite") -> str:
+def write_csv(df: DataFrame, path: str, null_value: str = "NULL", mode: str = "overwrite",
+              header_rows: list[list[str]] | None = None) -> str:
     """UTF-8 CSV with a header line in each file, every field quoted, inner quotes doubled.
 
+    ``header_rows`` replace the line of column names.
     NULL is written as the bare token, so that it differs from a quoted text of the same letters.
     Spark's own CSV writer quotes the token too, so the lines are put together here.
     """
@@ -44,7 +77,7 @@ def write_csv(df: DataFrame, path: str, null_value: str = "NULL", mode: str = "o
 
     ready = _csv_ready(df)
     line = F.concat_ws(",", *(F.coalesce(quoted(F.col(f"`{c}`")), F.lit(null_value)) for c in ready.columns))
-    header = F.concat_ws(",", *(quoted(F.lit(c)) for c in ready.columns))
+    header = F.concat_ws("\n", *(F.concat_ws(",", *(quoted(F.lit(c)) for c in cells)) for cells in header_rows or [ready.columns]))
     # The lower 33 bits of the id number the rows of a partition, which becomes a file.
     first = F.monotonically_increasing_id().bitwiseAND((1 << 33) - 1) == 0
     (ready.select(F.when(first, F.concat(header, F.lit("\n"), line)).otherwise(line).alias("line"))
