@@ -44,18 +44,16 @@ def _slots(grams: np.ndarray, factor: int) -> np.ndarray:
 @dataclass(frozen=True)
 class LanguageFilters:
     languages: list[str]
-    table: np.ndarray  # a bit mask of languages for each slot
+    table: np.ndarray  # for each 64 languages a row with their bits for each slot
     chance: np.ndarray  # by language: the share of unknown n-grams that it seems to have
 
     @classmethod
     def of(cls, grams: dict[str, np.ndarray]) -> LanguageFilters:
-        if len(grams) > 64:
-            raise ValueError("a slot holds at most 64 languages")
-        languages, table = sorted(grams), np.zeros(SLOTS, np.uint64)
+        languages, table = sorted(grams), np.zeros((len(grams) // 64 + 1, SLOTS), np.uint64)
         for bit, language in enumerate(languages):
             for factor in FACTORS:
-                table[_slots(grams[language].astype(np.uint32), factor)] |= np.uint64(1 << bit)
-        filled = np.array([np.count_nonzero(table & np.uint64(1 << b)) / SLOTS for b in range(len(languages))])
+                table[bit // 64, _slots(grams[language].astype(np.uint32), factor)] |= np.uint64(1 << bit % 64)
+        filled = np.array([np.count_nonzero(table[b // 64] & np.uint64(1 << b % 64)) / SLOTS for b in range(len(languages))])
         return cls(languages, table, filled ** len(FACTORS))
 
     def predict(self, text: str | None) -> tuple[str, float]:
@@ -65,10 +63,10 @@ class LanguageFilters:
         grams = ngrams(text)
         if not len(grams):
             grams = ngrams(f" {text}  ")
-        masks = self.table[_slots(grams, FACTORS[0])]
+        masks = self.table[:, _slots(grams, FACTORS[0])]
         for factor in FACTORS[1:]:
-            masks &= self.table[_slots(grams, factor)]
-        have = np.array([np.count_nonzero(masks & np.uint64(1 << b)) for b in range(len(self.languages))]) / len(grams)
+            masks &= self.table[:, _slots(grams, factor)]
+        have = np.array([np.count_nonzero(masks[b // 64] & np.uint64(1 << b % 64)) for b in range(len(self.languages))]) / len(grams)
         shares = np.clip((have - self.chance) / np.maximum(1 - self.chance, 1e-9), 0, 1)
         best = int(np.argmax(shares))
         return self.languages[best], float(shares[best])

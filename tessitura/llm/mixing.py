@@ -43,7 +43,7 @@ def domain_of(quality: Column, toxic: Column) -> Column:
 def learn_domains(docs: DataFrame, labels: DataFrame, train_docs: int = TRAIN_DOCS) -> PipelineModel | None:
     """A classifier of ``text`` learnt from ``labels`` (doc_id, quality, toxic), or None without two domains."""
     chosen = (labels.select("doc_id", domain_of(F.col("quality"), F.col("toxic")).alias("label"))
-              .where("doc_id is not null and label is not null").dropDuplicates(["doc_id"])
+              .where("doc_id is not null and label is not null").groupBy("doc_id").agg(F.min("label").alias("label"))
               .orderBy(F.xxhash64("doc_id"), "doc_id").limit(train_docs))
     known = docs.select("doc_id", "text").where("text is not null").join(F.broadcast(chosen), "doc_id").select("text", "label")
     known = Scratch(docs.sparkSession).save(known)

@@ -32,3 +32,9 @@ def test_every_learnt_ngram_is_found():
     grams = {"a": language_id.ngrams("abcdefgh"), "b": language_id.ngrams("defghijk")}
     filters = language_id.LanguageFilters.of(grams)
     assert filters.predict("abcdefgh") == ("a", 1.0) and filters.predict("defghijk") == ("b", 1.0)
+
+
+def test_many_languages():
+    words = {f"l{i:03d}": f"{i:03d}abc{i:03d}xyz{i:03d}" for i in range(200)}
+    filters = language_id.LanguageFilters.of({name: language_id.ngrams(word) for name, word in words.items()})
+    assert all(filters.predict(word) == (name, 1.0) for name, word in words.items())
