@@ -13,15 +13,21 @@ from pyspark.sql import functions as F
 
 from tessitura.catalog import Catalog
 from tessitura.operators.rows import page, top_k
-from tessitura.plans.views import named_credits
+from tessitura.plans.views import album_artists, named_credits, summarise_credits
+
+
+def _on_page(credits: DataFrame, rows: DataFrame, key: str) -> DataFrame:
+    """The credits of the rows of a page, of which there are no more than the page's limit."""
+    return credits.join(F.broadcast(rows.select(key)), key, "left_semi")
 
 
 def list_tracks(spark, source, limit: int = 50, offset: int = 0) -> DataFrame:
     """Tracks by listens, most listened first (unknown listens first), with the total."""
-    feats = Catalog.of(spark, source).table("track_features").select(
-        "track_id", "track_title", "track_listens", "artist_names", "album_titles")
-    out = page(feats, [F.col("track_listens").desc_nulls_first(), F.col("track_id").asc()], limit, offset)
-    return out.select("rank", "track_id", "track_title", "track_listens", "artist_names",
+    cat = Catalog.of(spark, source)
+    tracks = cat.table("tracks").select("track_id", "track_title", "track_listens")
+    out = page(tracks, [F.col("track_listens").desc_nulls_first(), F.col("track_id").asc()], limit, offset)
+    names = summarise_credits(named_credits(cat, _on_page(cat.table("credits"), out, "track_id")))
+    return out.join(names, "track_id", "left").select("rank", "track_id", "track_title", "track_listens", "artist_names",
                       "album_titles", "total")
 
 
@@ -74,13 +80,12 @@ def artist_tracks(spark, source, limit: int = 50, offset: int = 0) -> DataFrame:
 def list_albums(spark, source, title: str | None = None, limit: int = 50,
                 offset: int = 0) -> DataFrame:
     """Albums newest release first, optionally by a case-blind title substring, with the total."""
-    feats = Catalog.of(spark, source).table("album_features")
+    cat = Catalog.of(spark, source)
+    albums = cat.table("albums").select("album_id", "album_title", "album_date_released")
     if title is not None:
-        feats = feats.filter(F.col("album_title").ilike(F.lit(f"%{title}%")))
-    out = page(feats.select("album_id", "album_title", "album_date_released", "artists"),
-               [F.col("album_date_released").desc_nulls_first(), F.col("album_id").asc()],
-               limit, offset)
-    return out.select("rank", "album_id", "album_title", "album_date_released", "artists", "total")
+        albums = albums.filter(F.col("album_title").ilike(F.lit(f"%{title}%")))
+    out = page(albums, [F.col("album_date_released").desc_nulls_first(), F.col("album_id").asc()], limit, offset)
+    return out.join(album_artists(cat, _on_page(cat.table("credits"), out, "album_id")), "album_id", "left").select("rank", "album_id", "album_title", "album_date_released", "artists", "total")
 
 
 def album_tracks(spark, source, limit: int = 50, offset: int = 0) -> DataFrame:

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from tessitura.catalog import BUILT_TABLES, Catalog
 from tessitura.functions.text import comma_integers, integer_text, is_blank, trim_space
+from tessitura.operators.rows import upsert
 from tessitura.plans.load import TEMPORAL_COLUMNS, known_track_ids
 from tessitura.plans.survey import DEFAULT_AS_OF
 
@@ -256,3 +257,22 @@ def delete_unplayable_tracks(spark, source) -> DataFrame:
         cat.publish("favorite", fav.withColumn("user_favorite_tracks", F.when(F.col("_removed").isNotNull(), F.col("_new"))
                                                .otherwise(F.col("user_favorite_tracks"))).drop("_new", "_removed"))
     return _summary(parts, "rows_removed")
+
+
+# ---------------------------------------------------------------- new deliveries
+def refresh_tracks(cat: Catalog, stored: DataFrame, delivery: DataFrame) -> DataFrame:
+    """What a newer delivery of loaded tracks inserts or changes: track_id, change, changed_columns.
+
+    Both tables have one row per track and the same columns.  Delivered rows overwrite stored ones whole, NULLs
+    included; tracks that the delivery lacks stay.
+    """
+    columns = sorted(c for c in stored.columns if c != "track_id")
+    old = stored.select("track_id", F.struct(*columns).alias("old"))
+    differing = F.array_compact(F.array(*(F.when(~F.col(c).eqNullSafe(F.col(f"old.{c}")), F.lit(c)) for c in columns)))
+    change = F.when(F.col("old").isNull(), "inserted").when(F.size(differing) > 0, "updated").otherwise("unchanged")
+    compared = delivery.join(old, "track_id", "left").select(
+        "track_id", change.alias("change"), F.when(F.col("old").isNull(), F.array().cast("array<string>")).otherwise(differing).alias("changed_columns"))
+    if cat.output:
+        cat.publish("tracks", upsert(stored, delivery, "track_id", order="track_id"))
+        cat.publish("track_refresh_counts", compared.groupBy("change").agg(F.count("*").alias("tracks")))
+    return compared.where("change != 'unchanged'")

@@ -14,19 +14,24 @@ from tessitura.functions.text import sorted_join
 from tessitura.plans.load import AUDIO_FEATURES
 
 
-def named_credits(cat: Catalog) -> DataFrame:
-    """Credits with the loaded album title and artist name (NULL when unknown)."""
+def named_credits(cat: Catalog, credits: DataFrame | None = None) -> DataFrame:
+    """All or some credits with the loaded album title and artist name (NULL when unknown)."""
     albums = cat.table("albums").select("album_id", "album_title")
     artists = cat.table("artists").select("artist_id", "artist_name")
-    return cat.table("credits").join(albums, "album_id", "left").join(artists, "artist_id", "left")
+    credits = cat.table("credits") if credits is None else credits
+    return credits.join(albums, "album_id", "left").join(artists, "artist_id", "left")
 
 
 def build_credit_summary(cat: Catalog) -> DataFrame:
+    return summarise_credits(named_credits(cat))
+
+
+def summarise_credits(credits: DataFrame) -> DataFrame:
     """Per credited track: distinct album/artist ids and names, and the first of each.
 
     "First" compares ids as decimal text, so album 10 comes before album 2.
     """
-    per_track = named_credits(cat).groupBy("track_id").agg(
+    per_track = credits.groupBy("track_id").agg(
         F.collect_set(F.col("album_id").cast("string")).alias("_album_ids"),
         F.collect_set("album_title").alias("_album_titles"),
         F.collect_set(F.col("artist_id").cast("string")).alias("_artist_ids"),
@@ -71,11 +76,15 @@ def track_features(spark, source) -> DataFrame:
     return Catalog.of(spark, source).table("track_features")
 
 
-def build_album_features(cat: Catalog) -> DataFrame:
+def album_artists(cat: Catalog, credits: DataFrame) -> DataFrame:
+    """Per album of some credits, the distinct names of its artists."""
     artists = cat.table("artists").select("artist_id", "artist_name")
-    names = (cat.table("credits").select("album_id", "artist_id").distinct()
-             .join(artists, "artist_id")
-             .groupBy("album_id").agg(sorted_join(F.collect_set("artist_name"), ", ").alias("artists")))
+    return (credits.select("album_id", "artist_id").distinct().join(artists, "artist_id")
+            .groupBy("album_id").agg(sorted_join(F.collect_set("artist_name"), ", ").alias("artists")))
+
+
+def build_album_features(cat: Catalog) -> DataFrame:
+    names = album_artists(cat, cat.table("credits"))
     return cat.table("albums").join(names, "album_id", "left").select(
         "album_id", "album_title", "album_type", "album_tracks", "album_listens",
         "album_favorites", "album_image_file", "album_date_released", "album_tags", "artists")
