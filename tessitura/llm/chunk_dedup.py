@@ -16,6 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tessitura.llm.words import text_key
+
 
 #: A chunk has at least so many bytes, and ends where so many of the hash's top bits are zero ...
 LEAST_BYTES, ZERO_BITS = 16, 5
@@ -112,17 +114,15 @@ def remove_repeated_chunks(docs: DataFrame, least_removed: int = LEAST_REMOVED)
     The first place of a chunk, by doc_id (null first) and position, keeps it.  Null texts stay null.
     Repeated rows count as one document and get equal results.  With ``least_removed`` 0, every repeated chunk goes.
     """
-    rows = docs.select(F.col("doc_id").alias("d"), F.xxhash64("text").alias("t"), "text")
-    # Cutting the texts twice costs less than keeping all chunks, which take more room than the texts.  The hash
-    # only tells rows of one doc_id apart, so most of its bits are left out where there is a doc_id.
-    short = rows.withColumn("t", F.when(F.col("d").isNull(), F.col("t")).otherwise(F.shiftrightunsigned("t", 40)))
-    chunks = short.mapInArrow(_chunks, "d long, t long, span long, h1 long, h2 int")
+    rows = docs.select(F.col("doc_id").alias("d"), text_key("doc_id", "text").alias("t"), "text")
+    # Cutting the texts twice costs less than keeping all chunks, which take more room than the texts.
+    chunks = rows.mapInArrow(_chunks, "d long, t long, span long, h1 long, h2 int")
     firsts = (chunks.groupBy("h1", "h2").agg(F.min(F.struct("d", "t", "span")).alias("first"), F.count("*").alias("n"))
               .where("n > 1").drop("n"))
     repeated = (chunks.join(firsts, ["h1", "h2"]).where(F.struct("d", "t", "span") != F.col("first"))
                 .groupBy(F.col("d").alias("rd"), F.col("t").alias("rt"))
                 .agg(F.collect_set("span").alias("repeated")))
-    found = short.join(repeated, F.col("d").eqNullSafe(F.col("rd")) & (F.col("t") == F.col("rt")), "left")
+    found = rows.join(repeated, F.col("d").eqNullSafe(F.col("rd")) & (F.col("t") == F.col("rt")), "left")
     return found.select(F.col("d").alias("doc_id"), _without(least_removed)("text", "repeated").alias("r")).select("doc_id", "r.text", "r.n_removed")
 
 

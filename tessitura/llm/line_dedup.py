@@ -4,6 +4,9 @@ Lines are compared as sets of tokens, their words, by Jaccard similarity.  The j
 common order of all tokens, two sets of similarity t or more must share one among the first
 ``n - ceil(t * n) + 1`` tokens of each.  With the rarest tokens first, few other lines share one.
 
+A 64-bit pattern of each set rules out nearly all other pairs: each token flips one bit, so patterns differ in no more
+bits than sets in tokens.
+
 One earlier line that is similar settles a line.  So each line is first compared with the earliest line
 of each of its rare tokens, which settles most members of a large group of copies; only the
 lines left over are joined with all earlier lines.
@@ -15,7 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessitura.llm.scratch import Scratch
-from tessitura.llm.words import constant_array, group_counts, hash_group, once, words_between
+from tessitura.llm.words import constant_array, group_counts, hash_group, once, text_key, words_between
 
 SIMILARITY = 0.8
 SPACES = r"[ \t-\r]+"
@@ -36,26 +39,38 @@ def _least_shared(n: Column, m: Column, similarity: float) -> Column:
     return F.ceil((n + m) * (similarity / (1 + similarity)) - 1e-9)
 
 
+def _pattern(tokens: Column | str) -> Column:
+    """64 bits, each the parity of the number of tokens that fall on it."""
+    return F.aggregate(tokens, F.lit(0).cast("long"), lambda bits, t: bits.bitwiseXOR(
+        F.call_function("shiftleft", F.lit(1).cast("long"), t.bitwiseAND(63).cast("int"))))
+
+
 def _possible(line: str, earlier: str, similarity: float) -> Column:
-    """Whether places, sizes and positions of a common token allow one line to resemble an earlier one."""
+    """Whether places, sizes, patterns and positions of a common token allow one line to resemble an earlier one."""
     n, i, m, j = (F.col(f"{side}.{c}") for side in (line, earlier) for c in ("n", "i"))
     shared = F.least(i, j) + F.least(n - i, m - j)  # at most
     return ((F.col(f"{earlier}.at") < F.col(f"{line}.at")) & (F.least(n, m) >= F.greatest(n, m) * similarity - 1e-9)
-            & (shared >= _least_shared(n, m, similarity)))
+            & (shared >= _least_shared(n, m, similarity))
+            & (F.bit_count(F.col(f"{line}.bits").bitwiseXOR(F.col(f"{earlier}.bits"))) <= n + m - 2 * _least_shared(n, m, similarity)))
 
 
-def _similar(pairs: DataFrame, lines: DataFrame, similarity: float) -> DataFrame:
-    """``at`` of the pairs' (at, earlier) lines that have an earlier line with enough common tokens."""
-    both = (pairs.join(lines, "at").join(lines.select(F.col("at").alias("earlier"), F.col("tokens").alias("others")), "earlier"))
+def _similar(pairs: DataFrame, lines: DataFrame, similarity: float, scratch: Scratch) -> DataFrame:
+    """``at`` of the saved pairs' (at, earlier) lines that have an earlier line with enough common tokens."""
+    asked = pairs.select("at").unionByName(pairs.select(F.col("earlier").alias("at"))).distinct()
+    sets = scratch.save(lines.join(asked, "at").select("at", _tokens(F.col("line")).alias("tokens")).dropDuplicates(["at"]))
+    both = pairs.join(sets, "at").join(sets.select(F.col("at").alias("earlier"), F.col("tokens").alias("others")), "earlier")
     shared = F.size(F.array_intersect("tokens", "others"))
-    return both.where(shared >= _least_shared(F.size("tokens"), F.size("others"), similarity)).select("at").distinct()
+    found = scratch.save(both.where(shared >= _least_shared(F.size("tokens"), F.size("others"), similarity)).select("at").distinct())
+    for used in (pairs, sets):
+        scratch.drop(used)
+    return found
 
 
 def repeated_lines(lines: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     """``at`` of the lines that equal an earlier line or have at least the given similarity to one.
 
     ``lines`` has ``line``, with a word at least, and ``at``, a place that tells lines apart and orders them.
-    Only the rarest tokens of each line are sorted and joined; lines without a common one are not read again.
+    Only the rarest tokens of each line are joined; all tokens are read again only for pairs that may be similar.
     """
     scratch = Scratch(lines.sparkSession)
     line, n = F.col("line"), F.size("tokens")
@@ -64,26 +79,27 @@ def repeated_lines(lines: DataFrame, similarity: float = SIMILARITY) -> DataFram
     # The count in the highest bits makes numeric order the order of rarity.
     ranked = F.transform("tokens", lambda t: F.shiftleft(F.get(counts, hash_group(t)).cast("long"), 56).bitwiseOR(F.shiftrightunsigned(t, 8)))
     rarest = F.slice(F.sort_array(ranked), F.lit(1), _prefix_length(n, similarity))
-    different = scratch.save(tokens.select("h1", "h2", F.struct("at", n.alias("n"), rarest.alias("rarest")).alias("set"))
+    different = scratch.save(tokens.select("h1", "h2", F.struct("at", n.alias("n"), _pattern("tokens").alias("bits"), rarest.alias("rarest")).alias("set"))
                              .groupBy("h1", "h2").agg(F.min("set").alias("set")).select("set.*"))
-    prefixes = different.select("at", "n", F.posexplode("rarest").alias("i", "token"))
+    prefixes = different.select("at", "n", "bits", F.posexplode("rarest").alias("i", "token"))
     common = scratch.save(prefixes.groupBy("token").count().where("count > 1").select("token"))
     shared = scratch.save(prefixes.join(common, "token"))
-    asked = scratch.save(shared.select("at").distinct())
-    sets = scratch.save(lines.join(asked, "at").select("at", _tokens(line).alias("tokens")).dropDuplicates(["at"]))
+    scratch.drop(common)
 
-    firsts = shared.groupBy("token").agg(F.min(F.struct("at", "n", "i")).alias("first"))
-    near_first = (shared.alias("a").join(firsts, "token").where(_possible("a", "first", similarity))
-                  .select("at", F.col("first.at").alias("earlier")).distinct())
-    settled = scratch.save(_similar(near_first, sets, similarity))
+    firsts = scratch.save(shared.groupBy("token").agg(F.min(F.struct("at", "n", "bits", "i")).alias("first")))
+    near_first = scratch.save(shared.alias("a").join(firsts, "token").where(_possible("a", "first", similarity))
+                              .select("at", F.col("first.at").alias("earlier")).distinct())
+    scratch.drop(firsts)
+    settled = _similar(near_first, lines, similarity, scratch)
     a, b = shared.join(settled, "at", "left_anti").alias("a"), shared.alias("b")
     # Tokens shared beyond the prefixes are all behind one of them, so most pairs need several in front.
     n_a, n_b = F.col("a.n"), F.col("b.n")
     behind = F.greatest(n_a - _prefix_length(n_a, similarity), n_b - _prefix_length(n_b, similarity))
-    others = (a.join(b, (F.col("a.token") == F.col("b.token")) & _possible("a", "b", similarity))
-              .select("a.at", F.col("b.at").alias("earlier"), (_least_shared(n_a, n_b, similarity) - behind).alias("needed"))
-              .groupBy("at", "earlier", "needed").count().where("count >= needed").select("at", "earlier"))
-    resembling = settled.unionByName(_similar(others, sets, similarity))
+    others = scratch.save(a.join(b, (F.col("a.token") == F.col("b.token")) & _possible("a", "b", similarity))
+                          .select("a.at", F.col("b.at").alias("earlier"), (_least_shared(n_a, n_b, similarity) - behind).alias("needed"))
+                          .groupBy("at", "earlier", "needed").count().where("count >= needed").select("at", "earlier"))
+    scratch.drop(shared)
+    resembling = settled.unionByName(_similar(others, lines, similarity, scratch))
     return lines.select("at").join(different.select("at").join(resembling, "at", "left_anti"), "at", "left_anti")
 
 
@@ -97,8 +113,7 @@ def remove_repeated_lines(docs: DataFrame, similarity: float = SIMILARITY) -> Da
     without words stay.  Null texts stay null.  Rows that repeat a whole row, doc_id included,
     count as one document and get the same result.
     """
-    rows = docs.select(F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("doc"),
-                       F.col("doc_id").alias("d"), F.xxhash64("text").alias("t"))
+    rows = docs.select(F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("doc"), F.col("doc_id").alias("d"), text_key("doc_id", "text").alias("t"))
     lines = (rows.select("d", "t", F.posexplode_outer(F.split("doc.text", "\n")).alias("i", "line"))
              .where(F.col("line").rlike(WORD)).select(F.struct("d", "t", "i").alias("at"), "line"))
     removed = Scratch(docs.sparkSession).save(repeated_lines(lines, similarity).groupBy(F.col("at.d").alias("r"), F.col("at.t").alias("rt"))

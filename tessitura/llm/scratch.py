@@ -9,6 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tessitura.session import checkpoint_dir
 
+#: Spark's setting to delete a query's shuffle files when it ends.
+DELETE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The checkpoint folder of the cluster; a temporary one only for a session on one machine."""
@@ -30,9 +33,16 @@ class Scratch:
         self._tables: list[tuple[DataFrame, str]] = []
 
     def save(self, table: DataFrame) -> DataFrame:
-        """Writes the table and returns it as read back, which cuts its lineage."""
-        path = f"{self.folder}/{len(self._tables)}"
-        table.write.parquet(path)
+        """Writes the table and returns it as read back, which cuts its lineage.
+
+        The shuffle files of this step are deleted once it is written, so that the executors' disks never hold those of several steps.
+        """
+        path, before = f"{self.folder}/{len(self._tables)}", self.spark.conf.get(DELETE_SHUFFLES)
+        self.spark.conf.set(DELETE_SHUFFLES, "true")
+        try:
+            table.write.parquet(path)
+        finally:
+            self.spark.conf.set(DELETE_SHUFFLES, before)
         saved = self.spark.read.schema(table.schema).parquet(path)
         self._tables.append((saved, path))
         return saved

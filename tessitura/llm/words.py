@@ -23,6 +23,12 @@ def lower_ascii(text: Column) -> Column:
     return F.when(plain, F.lower(text)).otherwise(F.translate(text, UPPER, UPPER.lower()))
 
 
+def text_key(doc_id: str, text: str) -> Column:
+    """Tells texts of one doc_id apart: 24 bits of a hash, which take little room; the whole hash without a doc_id."""
+    hashed = F.xxhash64(text)
+    return F.when(F.col(doc_id).isNull(), hashed).otherwise(F.shiftrightunsigned(hashed, 40))
+
+
 def hash_group(hashed: Column) -> Column:
     """The number of the group in which a word, or whatever has this hash, is counted."""
     return hashed.bitwiseAND(WORD_GROUPS - 1).cast("int")
