@@ -12,6 +12,7 @@ share one; together they make up a block.  Equal windows have equal anchors at e
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -22,9 +23,12 @@ from pyspark.sql import types as T
 
 from tessitura.llm.chunk_dedup import cut_spans
 from tessitura.llm.scratch import Scratch
+from tessitura.llm.words import text_key
 
 LENGTH = 200
 ANCHOR_BYTES = 32
+#: Single windows are compared in so many steps, by their digests, to need less disk at a time.
+WINDOW_PARTS = 2
 #: Odd factor of the rolling hash of an anchor.
 FACTOR = 0x9E3779B97F4A7C15
 
@@ -76,7 +80,8 @@ def _found_blocks(length: int):
     return found
 
 
-def _windows(length: int):
+def _windows(length: int, part_of_all: int):
+    """The digests of the windows of all blocks asked for that fall into one of WINDOW_PARTS parts."""
     def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in range(len(batch)):
@@ -85,6 +90,8 @@ def _windows(length: int):
                 for part in range(0, len(asked), 200):
                     starts = [s for a in asked[part:part + 200] for s in range(a["first"], a["last"] + 1)]
                     digests = np.frombuffer(b"".join([xxhash.xxh3_128_digest(data[s:s + length])[:12] for s in starts]), "<i4").reshape(-1, 3)
+                    own = digests[:, 2] % WINDOW_PARTS == part_of_all
+                    starts, digests = np.array(starts)[own], digests[own]
                     yield pa.RecordBatch.from_arrays(
                         [pa.array([doc] * len(starts), pa.int64()), pa.array([same] * len(starts), pa.int64()), pa.array(starts, pa.int32()),
                          pa.array(np.ascontiguousarray(digests[:, :2]).view(np.int64).ravel()), pa.array(digests[:, 2])], ["d", "t", "start", "w1", "w2"])
@@ -111,21 +118,27 @@ def remove_repeated_strings(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     doc_id and text; equal rows repeat each other, so what is long enough goes from all of them.
     """
     scratch = Scratch(docs.sparkSession)
-    rows = docs.select(F.col("doc_id").cast("long").alias("d"), F.xxhash64("text").alias("t"), "text")
+    rows = docs.select(F.col("doc_id").cast("long").alias("d"), text_key("doc_id", "text").alias("t"), "text")
     found = scratch.save(rows.mapInArrow(_found_blocks(length), "d long, t long, first int, last int, anchor long, digest long"))
     contents = scratch.save(found.groupBy("anchor", "digest").agg(
         F.count("*").alias("n"), F.min(F.struct("d", "t", "first", "last")).alias("one")))
     varied = contents.groupBy("anchor").agg(F.count("*").alias("contents"), F.min("n").alias("fewest")).where("contents > 1 and fewest = 1")
     compared = contents.join(varied.select("anchor"), "anchor").select("n", "one.*")
     asked = scratch.save(compared.groupBy("d", "t").agg(F.collect_list(F.struct("first", "last", "n")).alias("asked")))
+    whole = scratch.save(found.join(contents.where("n > 1").select("anchor", "digest"), ["anchor", "digest"])
+                         .select("d", "t", "first", (F.col("last") + length).alias("end")))
+    for used in (found, contents):
+        scratch.drop(used)
     same = F.col("a.d").eqNullSafe(F.col("b.d")) & (F.col("a.t") == F.col("b.t"))
     texts = rows.alias("a").join(asked.alias("b"), same).select("a.d", "a.t", "text", "asked").dropDuplicates(["d", "t"])
-    windows = texts.mapInArrow(_windows(length), "d long, t long, start int, w1 long, w2 int")
-    loose = (windows.withColumn("n", F.count("*").over(Window.partitionBy("w1", "w2"))).where("n > 1")
-             .select("d", "t", F.col("start").alias("first"), (F.col("start") + length).alias("end")))
-    whole = (found.join(contents.where("n > 1").select("anchor", "digest"), ["anchor", "digest"])
-             .select("d", "t", "first", (F.col("last") + length).alias("end")))
-    spans = whole.unionByName(loose).groupBy("d", "t").agg(F.collect_set(F.struct("first", "end")).alias("spans"))
+    loose = []
+    for part in range(WINDOW_PARTS):
+        windows = texts.mapInArrow(_windows(length, part), "d long, t long, start int, w1 long, w2 int")
+        loose.append(scratch.save(windows.withColumn("n", F.count("*").over(Window.partitionBy("w1", "w2"))).where("n > 1")
+                                  .select("d", "t", F.col("start").alias("first"), (F.col("start") + length).alias("end"))))
+    spans = scratch.save(reduce(DataFrame.unionByName, loose, whole).groupBy("d", "t").agg(F.collect_set(F.struct("first", "end")).alias("spans")))
+    for used in (asked, whole, *loose):
+        scratch.drop(used)
     cut = rows.alias("a").join(spans.alias("b"), same, "left").select("a.d", _cut("text", "spans").alias("r"))
     return cut.select(F.col("d").alias("doc_id"), "r.*")
 
