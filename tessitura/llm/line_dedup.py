@@ -95,9 +95,12 @@ def repeated_lines(lines: DataFrame, similarity: float = SIMILARITY) -> DataFram
     # Tokens shared beyond the prefixes are all behind one of them, so most pairs need several in front.
     n_a, n_b = F.col("a.n"), F.col("b.n")
     behind = F.greatest(n_a - _prefix_length(n_a, similarity), n_b - _prefix_length(n_b, similarity))
-    others = scratch.save(a.join(b, (F.col("a.token") == F.col("b.token")) & _possible("a", "b", similarity))
-                          .select("a.at", F.col("b.at").alias("earlier"), (_least_shared(n_a, n_b, similarity) - behind).alias("needed"))
-                          .groupBy("at", "earlier", "needed").count().where("count >= needed").select("at", "earlier"))
+    # In two steps by token, to need less disk at a time.
+    halves = [scratch.save(a.where(F.pmod("token", F.lit(2)) == half).join(b, (F.col("a.token") == F.col("b.token")) & _possible("a", "b", similarity))
+                           .select("a.at", F.col("b.at").alias("earlier"), (_least_shared(n_a, n_b, similarity) - behind).alias("needed"))
+                           .groupBy("at", "earlier", "needed").count()) for half in (0, 1)]
+    others = scratch.save(halves[0].unionByName(halves[1]).groupBy("at", "earlier", "needed").agg(F.sum("count").alias("found"))
+                          .where("found >= needed").select("at", "earlier"))
     scratch.drop(shared)
     resembling = settled.unionByName(_similar(others, lines, similarity, scratch))
     return lines.select("at").join(different.select("at").join(resembling, "at", "left_anti"), "at", "left_anti")
