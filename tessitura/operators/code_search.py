@@ -124,7 +124,8 @@ def nearest_by_codes(vectors: DataFrame, k: int, list_vectors: int = LIST_VECTOR
     every = lambda n: F.explode(F.sequence(F.lit(0), n - 1))
     home = F.get("lists", F.lit(0))
     asked = codes.select("id", "code", home.alias("home"), F.explode("lists").alias("list")).withColumn("asker", split(askers)).withColumn("block", every(blocks))
-    held = codes.select("id", "code", home.alias("home"), home.alias("list")).withColumn("block", split(blocks)).withColumn("asker", every(askers))
+    # New names for the columns tell the two sides apart.
+    held = codes.select(F.col("id").alias("id"), F.col("code").alias("code"), home.alias("home"), home.alias("list")).withColumn("block", split(blocks)).withColumn("asker", every(askers))
     keys = ["list", "asker", "block"]
     found = asked.groupBy(*keys).cogroup(held.groupBy(*keys)).applyInArrow(_best(index, RANKED * k), form)
     place = F.row_number().over(Window.partitionBy("seed").orderBy(F.desc("near"), "id"))
