@@ -1,11 +1,14 @@
 """Quiz pages, weekly charts and the audit of likes on rows worked out by hand."""
 
+import math
+import random
 from datetime import date, datetime
 
 import pytest
 
 from tessitura.catalog import Catalog
-from tessitura.plans import likes, quizzes
+from tessitura.plans import likes as likes_plans
+from tessitura.plans import quizzes
 
 
 @pytest.fixture()
@@ -24,8 +27,8 @@ def cat(spark):
                                "track_id long, track_title string, track_file string"))
     catalog.pin("artists", made([(7, "Zed"), (8, "élan"), (9, None), (6, "")], "artist_id long, artist_name string"))
     catalog.pin("credits", made([(8, 1, 1), (7, 1, 1), (7, 2, 1), (9, 1, 2), (6, 1, 4)], "artist_id long, album_id long, track_id long"))
-    catalog.pin("reaction_state", made([(1, "track", 1, True), (1, "track", 2, False), (1, "album", 4, True), (2, "track", 3, True)],
-                                       "user_id long, target_type string, target_id long, liked boolean"))
+    catalog.pin("reaction_state", made([(1, "track", 1, True, None), (1, "track", 2, False, None), (1, "album", 4, True, None), (2, "track", 3, True, None)],
+                                       "user_id long, target_type string, target_id long, liked boolean, updated_at timestamp_ntz"))
     monday, sunday = datetime(2024, 1, 8), datetime(2024, 1, 14, 23, 59)
     catalog.pin("valid_reactions", made(
         [(1, monday, 1, "track", 1, "like", True), (2, sunday, 2, "track", 1, "like", True), (3, sunday, 1, "track", 2, "like", True),
@@ -49,12 +52,30 @@ def test_details_name_artists_and_addresses(spark, cat):
 
 
 def test_weekly_charts_count_users_once(spark, cat):
-    found = sorted(tuple(r) for r in likes.weekly_track_charts(spark, cat).collect())
+    found = sorted(tuple(r) for r in likes_plans.weekly_track_charts(spark, cat).collect())
     assert found == [(date(2024, 1, 8), 1, 1, "One", 2, None), (date(2024, 1, 8), 2, 2, None, 1, None),
                      (date(2024, 1, 15), 1, 2, None, 1, 2), (date(2024, 1, 29), 1, 2, None, 1, None)]
 
 
 def test_audit_reports_what_not_all_records_hold(spark, cat):
     # After the log, user 1's playlist holds 2 and 1, and the favourite list 1, 4 and 2; user 2's hold 1 and 2.
-    found = sorted(tuple(r) for r in likes.audit_liked_tracks(spark, cat).collect())
+    found = sorted(tuple(r) for r in likes_plans.audit_liked_tracks(spark, cat).collect())
     assert found == [(1, 2, False, True, True), (1, 4, False, False, True), (2, 1, False, True, False), (2, 2, False, True, True), (2, 3, True, False, False)]
+
+
+def test_also_liked_tracks_equal_counting_all_pairs(spark):
+    rng = random.Random(4)
+    likes = {(u, t) for u in range(25) for t in rng.sample(range(40), rng.randint(0, 6))} | {(99, t) for t in range(45)} | {(98, t) for t in range(20, 40)}
+    by_track = {t: {u for u, other in likes if other == t} for _, t in likes}
+    want = []
+    for a, users in by_track.items():
+        scored = [(-round(len(users & others) / math.sqrt(len(users) * len(others)), 6), b, len(users & others)) for b, others in by_track.items() if b != a and len(users & others) >= 2]
+        want += [(a, rank, b, n, -score) for rank, (score, b, n) in enumerate(sorted(scored)[:10], 1)]
+    cat = Catalog(spark, "none")
+    schema = "user_id long, target_type string, target_id long, liked boolean, updated_at timestamp_ntz"
+    cat.pin("reaction_state", spark.createDataFrame([(u, "track", t, True, None) for u, t in likes] + [(1, "album", 3, True, None), (2, "track", 44, False, None)], schema))
+    assert sorted(tuple(r) for r in likes_plans.also_liked_tracks(spark, cat).collect()) == sorted(want)
+    table = spark.createDataFrame(sorted(likes), "user_id long, track_id long")
+    assert sorted(likes_plans.count_common_users(table, 3).collect()) == sorted(likes_plans.count_common_users(table).collect())
+    cat.pin("reaction_state", spark.createDataFrame([], schema))
+    assert likes_plans.also_liked_tracks(spark, cat).count() == 0
