@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
@@ -41,3 +41,8 @@ def checkpoint_dir(spark: SparkSession) -> str | None:
 def output_dir(spark: SparkSession) -> str | None:
     """Where jobs publish the tables they write (``tessitura.output.dir``)."""
     return spark.conf.get("tessitura.output.dir", None) or None
+
+
+def computed_once(df: DataFrame) -> DataFrame:
+    """``df`` read from a copy in the checkpoint folder, for tables used by several jobs; without such a folder, ``df``."""
+    return df.checkpoint() if df.sparkSession.sparkContext.getCheckpointDir() else df
