@@ -4,8 +4,9 @@ Lines are compared as sets of tokens, their words, by Jaccard similarity.  The j
 common order of all tokens, two sets of similarity t or more must share one among the first
 ``n - ceil(t * n) + 1`` tokens of each.  With the rarest tokens first, few other lines share one.
 
-A 64-bit pattern of each set rules out nearly all other pairs: each token flips one bit, so patterns differ in no more
-bits than sets in tokens.
+A bit pattern of each set rules out nearly all other pairs: each token flips one bit, so patterns differ in no more
+bits than sets in tokens.  Long lines would fill 64 bits, so they have a pattern of 256 bits as well.  Pairs are
+looked for in several steps, each with a part of all tokens, so that only one part is on disk at a time.
 
 One earlier line that is similar settles a line.  So each line is first compared with the earliest line
 of each of its rare tokens, which settles most members of a large group of copies; only the
@@ -14,6 +15,9 @@ lines left over are joined with all earlier lines.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,6 +27,10 @@ from tessitura.llm.words import constant_array, group_counts, hash_group, once,
 SIMILARITY = 0.8
 SPACES = r"[ \t-\r]+"
 WORD = r"[^ \t-\r]"
+#: Tokens are joined in so many steps.
+PARTS = 4
+#: Lines with more tokens than this have a wide pattern.
+NARROW = 48
 
 
 def _tokens(line: Column) -> Column:
@@ -39,19 +47,38 @@ def _least_shared(n: Column, m: Column, similarity: float) -> Column:
     return F.ceil((n + m) * (similarity / (1 + similarity)) - 1e-9)
 
 
-def _pattern(tokens: Column | str) -> Column:
-    """64 bits, each the parity of the number of tokens that fall on it."""
-    return F.aggregate(tokens, F.lit(0).cast("long"), lambda bits, t: bits.bitwiseXOR(
-        F.call_function("shiftleft", F.lit(1).cast("long"), t.bitwiseAND(63).cast("int"))))
+def _pattern(tokens: Column | str, word: int | None = None) -> Column:
+    """64 bits, each the parity of the number of tokens that fall on it; with ``word``, only of tokens of that quarter."""
+    def bit(t: Column) -> Column:
+        counted = F.lit(1) if word is None else F.shiftright(t, 6).bitwiseAND(3) == word
+        return F.call_function("shiftleft", counted.cast("long"), t.bitwiseAND(63).cast("int"))
+    return F.aggregate(tokens, F.lit(0).cast("long"), lambda bits, t: bits.bitwiseXOR(bit(t)))
+
+
+def _wide_pattern(tokens: Column | str) -> Column:
+    """256 bits for long lines; null for others."""
+    return F.when(F.size(tokens) > NARROW, F.struct(*(_pattern(tokens, word).alias(f"w{word}") for word in range(4))))
 
 
 def _possible(line: str, earlier: str, similarity: float) -> Column:
     """Whether places, sizes, patterns and positions of a common token allow one line to resemble an earlier one."""
     n, i, m, j = (F.col(f"{side}.{c}") for side in (line, earlier) for c in ("n", "i"))
     shared = F.least(i, j) + F.least(n - i, m - j)  # at most
-    return ((F.col(f"{earlier}.at") < F.col(f"{line}.at")) & (F.least(n, m) >= F.greatest(n, m) * similarity - 1e-9)
-            & (shared >= _least_shared(n, m, similarity))
-            & (F.bit_count(F.col(f"{line}.bits").bitwiseXOR(F.col(f"{earlier}.bits"))) <= n + m - 2 * _least_shared(n, m, similarity)))
+    different = (n + m) * ((1 - similarity) / (1 + similarity)) + 1e-6  # at most
+    wide = sum((F.bit_count(F.col(f"{line}.wide.w{i}").bitwiseXOR(F.col(f"{earlier}.wide.w{i}"))) for i in range(4)), F.lit(0))
+    # The cheapest test that rules out most pairs comes first.
+    return ((F.bit_count(F.col(f"{line}.bits").bitwiseXOR(F.col(f"{earlier}.bits"))) <= different)
+            & (F.coalesce(wide, F.lit(0)) <= different) & (F.col(f"{earlier}.at") < F.col(f"{line}.at"))
+            & (F.least(n, m) >= F.greatest(n, m) * similarity - 1e-9) & (shared >= _least_shared(n, m, similarity)))
+
+
+def _in_parts(pairs: Callable[[Column], DataFrame], scratch: Scratch) -> DataFrame:
+    """The different pairs that ``pairs`` finds with each part of the tokens, given as a condition on ``token``."""
+    parts = [scratch.save(pairs(F.pmod("token", F.lit(PARTS)) == part).distinct()) for part in range(PARTS)]
+    found = scratch.save(reduce(DataFrame.unionByName, parts).distinct())
+    for part in parts:
+        scratch.drop(part)
+    return found
 
 
 def _similar(pairs: DataFrame, lines: DataFrame, similarity: float, scratch: Scratch) -> DataFrame:
@@ -79,31 +106,26 @@ def repeated_lines(lines: DataFrame, similarity: float = SIMILARITY) -> DataFram
     # The count in the highest bits makes numeric order the order of rarity.
     ranked = F.transform("tokens", lambda t: F.shiftleft(F.get(counts, hash_group(t)).cast("long"), 56).bitwiseOR(F.shiftrightunsigned(t, 8)))
     rarest = F.slice(F.sort_array(ranked), F.lit(1), _prefix_length(n, similarity))
-    different = scratch.save(tokens.select("h1", "h2", F.struct("at", n.alias("n"), _pattern("tokens").alias("bits"), rarest.alias("rarest")).alias("set"))
-                             .groupBy("h1", "h2").agg(F.min("set").alias("set")).select("set.*"))
-    prefixes = different.select("at", "n", "bits", F.posexplode("rarest").alias("i", "token"))
-    common = scratch.save(prefixes.groupBy("token").count().where("count > 1").select("token"))
-    shared = scratch.save(prefixes.join(common, "token"))
-    scratch.drop(common)
-
-    firsts = scratch.save(shared.groupBy("token").agg(F.min(F.struct("at", "n", "bits", "i")).alias("first")))
-    near_first = scratch.save(shared.alias("a").join(firsts, "token").where(_possible("a", "first", similarity))
-                              .select("at", F.col("first.at").alias("earlier")).distinct())
-    scratch.drop(firsts)
-    settled = _similar(near_first, lines, similarity, scratch)
-    a, b = shared.join(settled, "at", "left_anti").alias("a"), shared.alias("b")
-    # Tokens shared beyond the prefixes are all behind one of them, so most pairs need several in front.
-    n_a, n_b = F.col("a.n"), F.col("b.n")
-    behind = F.greatest(n_a - _prefix_length(n_a, similarity), n_b - _prefix_length(n_b, similarity))
-    # In two steps by token, to need less disk at a time.
-    halves = [scratch.save(a.where(F.pmod("token", F.lit(2)) == half).join(b, (F.col("a.token") == F.col("b.token")) & _possible("a", "b", similarity))
-                           .select("a.at", F.col("b.at").alias("earlier"), (_least_shared(n_a, n_b, similarity) - behind).alias("needed"))
-                           .groupBy("at", "earlier", "needed").count()) for half in (0, 1)]
-    others = scratch.save(halves[0].unionByName(halves[1]).groupBy("at", "earlier", "needed").agg(F.sum("count").alias("found"))
-                          .where("found >= needed").select("at", "earlier"))
-    scratch.drop(shared)
-    resembling = settled.unionByName(_similar(others, lines, similarity, scratch))
-    return lines.select("at").join(different.select("at").join(resembling, "at", "left_anti"), "at", "left_anti")
+    line_set = F.struct("at", n.alias("n"), _pattern("tokens").alias("bits"), _wide_pattern("tokens").alias("wide"), rarest.alias("rarest"))
+    different = scratch.save(tokens.select("h1", "h2", line_set.alias("set")).groupBy("h1", "h2").agg(F.min("set").alias("set")).select("set.*"))
+
+    def prefixes(sets: DataFrame, part: Column) -> DataFrame:
+        return sets.select("at", "n", "bits", "wide", F.posexplode("rarest").alias("i", "token")).where(part)
+
+    def near_first(part: Column) -> DataFrame:
+        rows = prefixes(different, part)
+        firsts = rows.groupBy("token").agg(F.min(F.struct("at", "n", "bits", "wide", "i")).alias("first"))
+        return rows.alias("a").join(firsts, "token").where(_possible("a", "first", similarity)).select("at", F.col("first.at").alias("earlier"))
+
+    settled = _similar(_in_parts(near_first, scratch), lines, similarity, scratch)
+    unsettled = scratch.save(different.join(settled, "at", "left_anti"))
+
+    def near_any(part: Column) -> DataFrame:
+        a, b = prefixes(unsettled, part).alias("a"), prefixes(different, part).alias("b")
+        return a.join(b, (F.col("a.token") == F.col("b.token")) & _possible("a", "b", similarity)).select("a.at", F.col("b.at").alias("earlier"))
+
+    resembling = _similar(_in_parts(near_any, scratch), lines, similarity, scratch)
+    return lines.select("at").join(unsettled.select("at").join(resembling, "at", "left_anti"), "at", "left_anti")
 
 
 def remove_repeated_lines(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:

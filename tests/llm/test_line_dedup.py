@@ -1,5 +1,6 @@
 import random
 
+from tessitura.llm import line_dedup
 from tessitura.llm.line_dedup import remove_repeated_lines
 
 
@@ -60,3 +61,18 @@ def test_repeated_rows_and_other_columns_stay(spark, docs):
 
 def test_empty_table(spark, docs):
     assert remove_repeated_lines(docs([])).count() == 0
+
+
+def test_long_lines_with_a_few_common_words_are_not_compared(spark, docs, monkeypatch):
+    compared, similar = [], line_dedup._similar
+
+    def counted(pairs, *others):
+        compared.append(pairs.count())
+        return similar(pairs, *others)
+
+    monkeypatch.setattr(line_dedup, "_similar", counted)
+    rng = random.Random(3)
+    rows = [(i, " ".join(f"w{w}" for w in rng.sample(range(3000), 150))) for i in range(200)]
+    near = (200, rows[0][1].replace(" ", " other ", 1))
+    assert result(docs([*rows, near])) == expected([*rows, near])
+    assert sum(compared) < 10
