@@ -59,10 +59,15 @@ def read_turns(text: Column) -> Column:
 
 
 def summarize_formatted(formatted: DataFrame) -> DataFrame:
-    """What can be read back from formatted conversations: their turns and the text that is trained on, as digests."""
+    """What can be read back from formatted conversations: their turns and the replies of their examples, as digests."""
     spoken = F.array_join(F.transform("turns", lambda t: F.concat(t.role, F.lit("\n"), t.text, F.lit("\n"))), "")
-    loss = F.array_join(F.transform("replies", lambda r: unescape(F.substring("text", (r.start + 1).cast("int"), r.chars.cast("int")))), "")
-    read = formatted.select("conv_id", "text", read_turns(F.col("text")).alias("turns"), loss.alias("loss"))
-    return read.select("conv_id", F.size("turns").cast("long").alias("n_turns"), F.sha2(spoken, 256).alias("turns_sha256"),
-                       F.char_length("loss").cast("long").alias("loss_chars"), F.sha2("loss", 256).alias("loss_sha256"),
-                       F.char_length("text").cast("long").alias("formatted_chars"))
+    read = (formatted.select("conv_id", "text", read_turns(F.col("text")).alias("turns"))
+            .select("conv_id", F.size("turns").cast("long").alias("n_turns"), F.sha2(spoken, 256).alias("turns_sha256"),
+                    F.char_length("text").cast("long").alias("formatted_chars")))
+    in_order = F.array_sort(F.collect_list(F.struct("turn", unescape(F.col("reply")).alias("reply"))))
+    examples = (training_examples(formatted).groupBy(F.col("conv_id").alias("example_of"))
+                .agg(F.count(F.lit(1)).alias("examples"), F.array_join(in_order["reply"], "").alias("replies")))
+    loss = F.coalesce("replies", F.lit(""))
+    return (read.join(examples, F.col("conv_id").eqNullSafe(F.col("example_of")), "left")
+            .select("conv_id", "n_turns", "turns_sha256", F.char_length(loss).cast("long").alias("loss_chars"), F.sha2(loss, 256).alias("loss_sha256"),
+                    "formatted_chars", F.coalesce("examples", F.lit(0)).alias("n_examples")))

@@ -24,6 +24,7 @@ def test_round_trip(spark):
         spoken = "".join(text for _, role, text in turns if role == "assistant")
         assert (r.n_turns, r.turns_sha256) == (len(turns), sha("".join(f"{role}\n{text}\n" for _, role, text in turns)))
         assert (r.loss_chars, r.loss_sha256) == (len(spoken), sha(spoken))
+        assert r.n_examples == sum(role == "assistant" for _, role, _ in turns)
 
 
 def test_examples_have_all_turns_before_as_context(spark):
