@@ -2,6 +2,7 @@
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tessitura.operators import code_search
 
@@ -34,3 +35,12 @@ def test_few_and_equal_vectors(spark):
     found = sorted((r.seed, r.id) for r in code_search.nearest_by_codes(table, 1).collect())
     assert found == [(2, 4), (4, 2), (9, 2)]
     assert code_search.nearest_by_codes(table.limit(1), 5).count() == code_search.nearest_by_codes(table.limit(0), 5).count() == 0
+
+
+def test_sample_is_chosen_without_sorting_vectors(spark):
+    vectors = spark.range(500, numPartitions=20).select("id", F.array(F.col("id").cast("double"), F.lit(1.0)).alias("vector"))
+    found = code_search._sampled(vectors, 30)
+    expected = vectors.orderBy(F.xxhash64("id")).limit(30).collect()
+    assert sorted(r.id for r in found.collect()) == sorted(r.id for r in expected)
+    assert "TakeOrdered" not in found._jdf.queryExecution().executedPlan().toString()
+    assert code_search._sampled(vectors.where("id < 0"), 30).count() == 0
