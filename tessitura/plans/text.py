@@ -160,6 +160,9 @@ class OverlapScorer:
         self.request_columns = [column]
         self.candidate_columns = [column]
 
+    def scores(self, req: pd.DataFrame, cand: pd.DataFrame):
+        return lambda part: self.score(req.iloc[part], cand)
+
     def score(self, req: pd.DataFrame, cand: pd.DataFrame) -> np.ndarray:
         sa = [set(x) if x is not None else set() for x in req[self.request_columns[0]]]
         sb = [set(x) if x is not None else set() for x in cand[self.candidate_columns[0]]]
