@@ -2,7 +2,21 @@
 
 import numpy as np
 
-from tessitura.operators.vector_search import blockwise_top_k
+from tessitura.operators.vector_search import best_columns, blockwise_top_k, round_half_up
+
+
+def test_best_columns_equal_sorting_all():
+    rng = np.random.default_rng(2)
+    ranked = rng.integers(0, 30_000, (9, 9000)) / 7e4
+    ranked[0], ranked[1, 5:], ranked[2, ::2] = 0.25, -np.inf, -np.inf
+    weights = rng.integers(1, 9, 9000)
+    rounded = np.where(np.isfinite(ranked), round_half_up(np.where(np.isfinite(ranked), ranked, 0), 2), -np.inf)
+    for k in (1, 10, 200):
+        want = [(row, col) for row in range(9) for col in np.lexsort((np.arange(9000), -rounded[row]))[:k] if np.isfinite(ranked[row, col])]
+        rows, cols, values = best_columns(ranked, k, 2)
+        assert list(zip(rows, cols)) == want and (values == rounded[rows, cols]).all()
+        enough = [(row, col) for row, col in want if weights[rounded[row] > rounded[row, col]].sum() < k]
+        assert list(zip(*best_columns(ranked, k, 2, weights=weights)[:2])) == enough
 
 
 def test_candidates_are_copied_for_few_chunks_of_requests(spark):
