@@ -1,8 +1,10 @@
 """Exact search in large blocks, against sorting all scores."""
 
 import numpy as np
+import pandas as pd
 
 from tessitura.operators.vector_search import best_columns, blockwise_top_k, round_half_up
+from tessitura.plans.recommend import TasteScorer
 
 
 def test_best_columns_equal_sorting_all():
@@ -30,3 +32,15 @@ def test_candidates_are_copied_for_few_chunks_of_requests(spark):
 
     found = blockwise_top_k(spark.range(3000).toDF("a"), spark.range(10).toDF("b"), GroupSize(), 1, request_key="a", candidate_key="b")
     assert {r.score for r in found.collect()} == {3000.0}
+
+
+def test_likeness_of_tastes_by_slices():
+    rng = np.random.default_rng(1)
+    some = lambda: None if rng.random() < 0.1 else [str(i) for i in rng.choice(6, rng.integers(0, 5))]
+    users = pd.DataFrame({"user_age": [None if rng.random() < 0.2 else int(rng.integers(16, 60)) for _ in range(40)],
+                          "user_favorite_genres": [some() for _ in range(40)], "user_favorite_languages": [some() for _ in range(40)]})
+    found = TasteScorer(16, 60).scores(users.iloc[:10], users)
+    jaccard = lambda a, b: len(set(a or []) & set(b or [])) / (len(set(a or []) | set(b or [])) or 1)
+    want = [[0.4 * (0 if np.isnan(a.user_age - b.user_age) else 1 - abs(a.user_age - b.user_age) / 44) + 0.3 * jaccard(a.user_favorite_genres, b.user_favorite_genres)
+             + 0.3 * jaccard(a.user_favorite_languages, b.user_favorite_languages) for b in users.itertuples()] for a in users.iloc[:10].itertuples()]
+    assert np.allclose(np.vstack([found(slice(0, 4)), found(slice(4, 10))]), want, atol=1e-12)
