@@ -151,7 +151,7 @@ def extract_album_keywords(spark, source) -> DataFrame:
 
 
 class OverlapScorer:
-    """Number of distinct shared words between two string-array columns."""
+    """Number of shared words between rows of an array column that holds a hash of each of their different words."""
 
     decimals = None
     descending = True
@@ -160,27 +160,26 @@ class OverlapScorer:
         self.request_columns = [column]
         self.candidate_columns = [column]
 
-    def scores(self, req: pd.DataFrame, cand: pd.DataFrame):
-        return lambda part: self.score(req.iloc[part], cand)
+    def scores(self, req: pd.DataFrame, cand: pd.DataFrame) -> Callable[[slice], np.ndarray]:
+        requests, candidates = req[self.request_columns[0]].to_numpy(), cand[self.candidate_columns[0]].to_numpy()
+        words = np.concatenate(candidates)
+        order = np.argsort(words, kind="stable")
+        words, holders = words[order], np.repeat(np.arange(len(candidates)), [len(held) for held in candidates])[order]
 
-    def score(self, req: pd.DataFrame, cand: pd.DataFrame) -> np.ndarray:
-        sa = [set(x) if x is not None else set() for x in req[self.request_columns[0]]]
-        sb = [set(x) if x is not None else set() for x in cand[self.candidate_columns[0]]]
-        vocab = {v: i for i, v in enumerate(set().union(*sa, *sb))}
-        ma = np.zeros((len(sa), max(len(vocab), 1)), dtype=np.float32)
-        mb = np.zeros((len(sb), max(len(vocab), 1)), dtype=np.float32)
-        for i, s in enumerate(sa):
-            ma[i, [vocab[v] for v in s]] = 1.0
-        for i, s in enumerate(sb):
-            mb[i, [vocab[v] for v in s]] = 1.0
-        return (ma @ mb.T).astype(np.float64)
+        def of(part: slice) -> np.ndarray:
+            shared = np.zeros((len(requests[part]), len(candidates)))
+            for row, wanted in zip(shared, requests[part]):
+                for start, end in zip(np.searchsorted(words, wanted), np.searchsorted(words, wanted, "right")):
+                    row[holders[start:end]] += 1
+            return shared
+        return of
 
 
 def related_albums_by_keywords(spark, source, k: int = 10) -> DataFrame:
     """Per album, the ``k`` albums sharing the most key nouns with it (at least one)."""
     cat = Catalog.of(spark, source)
-    kw = album_keywords(cat.table("albums")).select("album_id", "album_keynouns").filter(
-        F.size("album_keynouns") > 0)
+    kw = (album_keywords(cat.table("albums")).filter(F.size("album_keynouns") > 0)
+          .select("album_id", F.transform("album_keynouns", lambda word: F.xxhash64(word)).alias("album_keynouns")))
     best = blockwise_top_k(kw, kw.withColumnRenamed("album_id", "related_album_id"), OverlapScorer("album_keynouns"),
                            k, request_key="album_id", candidate_key="related_album_id",
                            exclude_self=True, min_score=1.0)

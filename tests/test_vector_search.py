@@ -5,6 +5,7 @@ import pandas as pd
 
 from tessitura.operators.vector_search import best_columns, blockwise_top_k, round_half_up
 from tessitura.plans.recommend import TasteScorer
+from tessitura.plans.text import OverlapScorer
 
 
 def test_best_columns_equal_sorting_all():
@@ -34,6 +35,12 @@ def test_candidates_are_copied_for_few_chunks_of_requests(spark):
     assert {r.score for r in found.collect()} == {3000.0}
 
 
+def test_shared_words_are_counted_by_hash():
+    made = lambda *sets: pd.DataFrame({"words": [np.array(s, dtype="int64") for s in sets]})
+    scores = OverlapScorer("words").scores(made([1, -2, 3], [9]), made([3, 1], [5], [-2]))
+    assert scores(slice(0, 2)).tolist() == [[2, 0, 1], [0, 0, 0]] and scores(slice(1, 2)).tolist() == [[0, 0, 0]]
+
+
 def test_likeness_of_tastes_by_slices():
     rng = np.random.default_rng(1)
     some = lambda: None if rng.random() < 0.1 else [str(i) for i in rng.choice(6, rng.integers(0, 5))]
