@@ -79,3 +79,14 @@ def test_also_liked_tracks_equal_counting_all_pairs(spark):
     assert sorted(likes_plans.count_common_users(table, 3).collect()) == sorted(likes_plans.count_common_users(table).collect())
     cat.pin("reaction_state", spark.createDataFrame([], schema))
     assert likes_plans.also_liked_tracks(spark, cat).count() == 0
+
+
+def test_also_liked_tracks_with_few_top_users(spark, monkeypatch):
+    monkeypatch.setattr(likes_plans, "TOP_USERS", 3)
+    test_also_liked_tracks_equal_counting_all_pairs(spark)
+
+
+def test_users_with_the_most_likes_yield_no_pairs(spark):
+    likes = [(u, t) for u in range(5) for t in range(300)] + [(u, t) for u in range(10, 80) for t in (1, 2)]
+    found = likes_plans.count_common_users(spark.createDataFrame(likes, "user_id long, track_id long")).collect()
+    assert [(r.track_id, r.other_id, r.common_users) for r in found] == [(1, 2, 75)]
