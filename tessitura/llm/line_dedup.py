@@ -1,36 +1,35 @@
 """Removing lines that repeat, or nearly repeat, an earlier line anywhere in a corpus.
 
-Lines are compared as sets of tokens, their words, by Jaccard similarity.  The join is exact: with a
-common order of all tokens, two sets of similarity t or more must share one among the first
-``n - ceil(t * n) + 1`` tokens of each.  With the rarest tokens first, few other lines share one.
-
-A bit pattern of each set rules out nearly all other pairs: each token flips one bit, so patterns differ in no more
-bits than sets in tokens.  Long lines would fill 64 bits, so they have a pattern of 256 bits as well.  Pairs are
-looked for in several steps, each with a part of all tokens, so that only one part is on disk at a time.
+Lines are compared as sets of words by Jaccard similarity.  The join is exact: similar lines always share a signature, and
+few others do.  A bit pattern of each set rules out most of the others.  Pairs are looked for in several steps, each with
+a part of all signatures, so that only one part is on disk at a time.
 
 One earlier line that is similar settles a line.  So each line is first compared with the earliest line
-of each of its rare tokens, which settles most members of a large group of copies; only the
+of each of its signatures, which settles most members of a large group of copies; only the
 lines left over are joined with all earlier lines.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Iterator
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+from tessitura.llm import word_sets
 from tessitura.llm.scratch import Scratch
-from tessitura.llm.words import constant_array, group_counts, hash_group, once, text_key, words_between
+from tessitura.llm.words import once, text_key, words_between
 
 SIMILARITY = 0.8
 SPACES = r"[ \t-\r]+"
 WORD = r"[^ \t-\r]"
-#: Tokens are joined in so many steps.
+#: Signatures are joined in so many steps.
 PARTS = 4
-#: Lines with more tokens than this have a wide pattern.
-NARROW = 48
+#: The number of a line's different words, and two bit patterns of these.
+SET_COLUMNS = ["n", "bits", "wide"]
 
 
 def _tokens(line: Column) -> Column:
@@ -38,43 +37,41 @@ def _tokens(line: Column) -> Column:
     return F.array_distinct(F.transform(words_between(F.lower(line), SPACES), lambda word: F.xxhash64(word)))
 
 
-def _prefix_length(n: Column, similarity: float) -> Column:
-    return n - F.ceil(n * F.lit(similarity) - 1e-9).cast("int") + 1
-
-
 def _least_shared(n: Column, m: Column, similarity: float) -> Column:
     """How many tokens sets of n and m tokens share at least if they are similar."""
     return F.ceil((n + m) * (similarity / (1 + similarity)) - 1e-9)
 
 
-def _pattern(tokens: Column | str, word: int | None = None) -> Column:
-    """64 bits, each the parity of the number of tokens that fall on it; with ``word``, only of tokens of that quarter."""
-    def bit(t: Column) -> Column:
-        counted = F.lit(1) if word is None else F.shiftright(t, 6).bitwiseAND(3) == word
-        return F.call_function("shiftleft", counted.cast("long"), t.bitwiseAND(63).cast("int"))
-    return F.aggregate(tokens, F.lit(0).cast("long"), lambda bits, t: bits.bitwiseXOR(bit(t)))
-
+def _with_signatures(lines: DataFrame, similarity: float) -> DataFrame:
+    """``at`` and hashes of the lines, with ``SET_COLUMNS`` and signatures."""
+    def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start in range(0, batch.num_rows, word_sets.SETS):
+                part = batch.slice(start, word_sets.SETS)
+                columns = [part.column(name) for name in ("at", "h1", "h2")]
+                yield pa.RecordBatch.from_arrays([*columns, *word_sets.word_sets(part.column("line"), similarity)],
+                                                 ["at", "h1", "h2", *SET_COLUMNS, "signatures"])
 
-def _wide_pattern(tokens: Column | str) -> Column:
-    """256 bits for long lines; null for others."""
-    return F.when(F.size(tokens) > NARROW, F.struct(*(_pattern(tokens, word).alias(f"w{word}") for word in range(4))))
+    hashed = lines.select("at", F.xxhash64("line").alias("h1"), F.xxhash64("line", F.lit(1)).alias("h2"), F.lower("line").alias("line"))
+    wide = T.StructType([T.StructField(f"w{i}", T.LongType()) for i in range(4)])
+    types = [T.IntegerType(), T.LongType(), wide, T.ArrayType(T.LongType())]
+    schema = T.StructType([*hashed.drop("line").schema, *map(T.StructField, [*SET_COLUMNS, "signatures"], types)])
+    return hashed.mapInArrow(sets, schema)
 
 
 def _possible(line: str, earlier: str, similarity: float) -> Column:
-    """Whether places, sizes, patterns and positions of a common token allow one line to resemble an earlier one."""
-    n, i, m, j = (F.col(f"{side}.{c}") for side in (line, earlier) for c in ("n", "i"))
-    shared = F.least(i, j) + F.least(n - i, m - j)  # at most
+    """Whether places, sizes and patterns allow one line to resemble an earlier one."""
+    n, m = F.col(f"{line}.n"), F.col(f"{earlier}.n")
     different = (n + m) * ((1 - similarity) / (1 + similarity)) + 1e-6  # at most
     wide = sum((F.bit_count(F.col(f"{line}.wide.w{i}").bitwiseXOR(F.col(f"{earlier}.wide.w{i}"))) for i in range(4)), F.lit(0))
     # The cheapest test that rules out most pairs comes first.
     return ((F.bit_count(F.col(f"{line}.bits").bitwiseXOR(F.col(f"{earlier}.bits"))) <= different)
             & (F.coalesce(wide, F.lit(0)) <= different) & (F.col(f"{earlier}.at") < F.col(f"{line}.at"))
-            & (F.least(n, m) >= F.greatest(n, m) * similarity - 1e-9) & (shared >= _least_shared(n, m, similarity)))
+            & (F.least(n, m) >= F.greatest(n, m) * similarity - 1e-9))
 
 
-def _in_parts(pairs: Callable[[Column], DataFrame], scratch: Scratch) -> DataFrame:
-    """The different pairs that ``pairs`` finds with each part of the tokens, given as a condition on ``token``."""
-    parts = [scratch.save(pairs(F.pmod("token", F.lit(PARTS)) == part).distinct()) for part in range(PARTS)]
+def _all_different(parts: list[DataFrame], scratch: Scratch) -> DataFrame:
+    """The different rows of saved tables, which are deleted."""
     found = scratch.save(reduce(DataFrame.unionByName, parts).distinct())
     for part in parts:
         scratch.drop(part)
@@ -97,34 +94,32 @@ def repeated_lines(lines: DataFrame, similarity: float = SIMILARITY) -> DataFram
     """``at`` of the lines that equal an earlier line or have at least the given similarity to one.
 
     ``lines`` has ``line``, with a word at least, and ``at``, a place that tells lines apart and orders them.
-    Only the rarest tokens of each line are joined; all tokens are read again only for pairs that may be similar.
+    Whole sets are compared only for pairs that may be similar.
     """
     scratch = Scratch(lines.sparkSession)
-    line, n = F.col("line"), F.size("tokens")
-    tokens = lines.select("at", F.xxhash64(line).alias("h1"), F.xxhash64(line, F.lit(1)).alias("h2"), _tokens(line).alias("tokens"))
-    counts = constant_array(group_counts(tokens, "tokens"))
-    # The count in the highest bits makes numeric order the order of rarity.
-    ranked = F.transform("tokens", lambda t: F.shiftleft(F.get(counts, hash_group(t)).cast("long"), 56).bitwiseOR(F.shiftrightunsigned(t, 8)))
-    rarest = F.slice(F.sort_array(ranked), F.lit(1), _prefix_length(n, similarity))
-    line_set = F.struct("at", n.alias("n"), _pattern("tokens").alias("bits"), _wide_pattern("tokens").alias("wide"), rarest.alias("rarest"))
-    different = scratch.save(tokens.select("h1", "h2", line_set.alias("set")).groupBy("h1", "h2").agg(F.min("set").alias("set")).select("set.*"))
-
-    def prefixes(sets: DataFrame, part: Column) -> DataFrame:
-        return sets.select("at", "n", "bits", "wide", F.posexplode("rarest").alias("i", "token")).where(part)
-
-    def near_first(part: Column) -> DataFrame:
-        rows = prefixes(different, part)
-        firsts = rows.groupBy("token").agg(F.min(F.struct("at", "n", "bits", "wide", "i")).alias("first"))
-        return rows.alias("a").join(firsts, "token").where(_possible("a", "first", similarity)).select("at", F.col("first.at").alias("earlier"))
-
-    settled = _similar(_in_parts(near_first, scratch), lines, similarity, scratch)
-    unsettled = scratch.save(different.join(settled, "at", "left_anti"))
-
-    def near_any(part: Column) -> DataFrame:
-        a, b = prefixes(unsettled, part).alias("a"), prefixes(different, part).alias("b")
-        return a.join(b, (F.col("a.token") == F.col("b.token")) & _possible("a", "b", similarity)).select("a.at", F.col("b.at").alias("earlier"))
-
-    resembling = _similar(_in_parts(near_any, scratch), lines, similarity, scratch)
+    line_set = F.struct("at", *SET_COLUMNS, "signatures")
+    different = scratch.save(_with_signatures(lines, similarity).groupBy("h1", "h2").agg(F.min(line_set).alias("set")).select("set.*"))
+    pairs, crowded = [], []
+    same = Window.partitionBy("signature")
+    for part in range(PARTS):
+        rows = (different.select(F.struct("at", *SET_COLUMNS).alias("a"), F.explode("signatures").alias("signature"))
+                .where(F.pmod("signature", F.lit(PARTS)) == part))
+        shared = scratch.save(rows.select("signature", "a", F.first("a").over(same.orderBy("a.at")).alias("first"), F.count("*").over(same).alias("lines"))
+                              .where("lines > 1"))
+        pairs.append(scratch.save(shared.where(_possible("a", "first", similarity)).select("a.at", F.col("first.at").alias("earlier")).distinct()))
+        # Of two lines, the later one has been compared with all earlier ones.
+        crowded.append(scratch.save(shared.where("lines > 2").select("signature", "a")))
+        scratch.drop(shared)
+    settled = _similar(_all_different(pairs, scratch), lines, similarity, scratch)
+    unsettled = scratch.save(different.select("at").join(settled, "at", "left_anti"))
+
+    pairs = []
+    for rows in crowded:
+        left = rows.select("signature", "a", "a.at").join(unsettled, "at", "left_semi").select("signature", "a")
+        pairs.append(scratch.save(left.join(rows.select("signature", F.col("a").alias("b")), "signature").where(_possible("a", "b", similarity))
+                                  .select("a.at", F.col("b.at").alias("earlier")).distinct()))
+        scratch.drop(rows)
+    resembling = _similar(_all_different(pairs, scratch), lines, similarity, scratch)
     return lines.select("at").join(unsettled.select("at").join(resembling, "at", "left_anti"), "at", "left_anti")
 
 
