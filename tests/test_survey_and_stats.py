@@ -64,6 +64,20 @@ def test_kmeans_separated_clusters(spark):
     assert sorted(r.n for r in prof) == [30, 30, 30]
 
 
+def test_kmeans_moves_the_centres_of_all_runs_in_one_pass(spark, monkeypatch):
+    runs, partial_sums = [], stats._partial_sums
+
+    def counted(df, cols, centres):
+        runs.append(len(centres))
+        return partial_sums(df, cols, centres)
+
+    monkeypatch.setattr(stats, "_partial_sums", counted)
+    df = spark.createDataFrame([(i, float(i % 3 * 10)) for i in range(30)], "id bigint, x double")
+    # Three different values can't fill four clusters.
+    assert [(r.n, r.x) for r in stats.cluster_profiles(df, ["x"], "id", k=4, restarts=3, seed=1).orderBy("x").collect()] == [(10, 0.0), (10, 10.0), (10, 20.0)]
+    assert runs[0] == 3
+
+
 def test_equal_width_histogram(spark):
     df = spark.createDataFrame([(v,) for v in (0.0, 1.0, 2.0, 3.0)], "v double")
     out = stats.equal_width_histogram(spark, df, "v", 3, "mean").collect()
