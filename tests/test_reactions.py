@@ -109,3 +109,20 @@ def test_validation_reasons(spark):
     targets = spark.createDataFrame([("track", 10)], "target_type string, target_id bigint")
     got = {r.seq: r.reason for r in R.check_events(log, users, targets).collect()}
     assert got == {1: "bad_type", 2: "bad_action", 3: "null_value", 4: "unknown_user", 5: "unknown_target", 6: None}
+
+
+def plan(df):
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def made_log(spark):
+    """Events made up for the tests, as a range that plans show by its name."""
+    return spark.range(50).selectExpr("id as seq", "timestamp_ntz'2020-01-01' as ts", "id % 5 as user_id", "'track' as target_type",
+                                      "id % 7 as target_id", "if(id % 3 = 0, 'dislike', 'like') as action", "id % 4 > 0 as value")
+
+
+def test_valid_events_are_hashed_instead_of_sorted(spark):
+    log = made_log(spark)
+    checked = R.check_events(log, spark.range(5).toDF("user_id"), spark.range(7).selectExpr("'track' as target_type", "id as target_id"))
+    for table in (R.fold_reactions(log), checked.where("reason is null")):
+        assert "HashAggregate" in plan(table) and "SortAggregate" not in plan(table)
