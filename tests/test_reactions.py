@@ -126,3 +126,11 @@ def test_valid_events_are_hashed_instead_of_sorted(spark):
     checked = R.check_events(log, spark.range(5).toDF("user_id"), spark.range(7).selectExpr("'track' as target_type", "id as target_id"))
     for table in (R.fold_reactions(log), checked.where("reason is null")):
         assert "HashAggregate" in plan(table) and "SortAggregate" not in plan(table)
+
+
+def test_moves_are_computed_once_for_playlists_and_favorites(spark):
+    headers = spark.createDataFrame([(5, 1, "Titres liké")], "playlist_id long, owner_user_id long, playlist_name string")
+    entries = spark.createDataFrame([(5, 9, 0)], "playlist_id long, track_id long, position int")
+    favorites = spark.createDataFrame([(1, "9,3")], "user_id long, user_favorite_tracks string")
+    for table in (R.sync_liked_items(headers, entries, made_log(spark), 100), R.sync_favorite_lists(favorites, made_log(spark))):
+        assert plan(table).count("Range (") == 1
