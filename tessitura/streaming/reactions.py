@@ -47,6 +47,13 @@ def _committed(spark: SparkSession, root: str, batch_id: int) -> bool:
         return False
 
 
+def _mark_stale(checked: DataFrame, state: DataFrame) -> DataFrame:
+    """Checked events; valid ones that come after a later event of the same user and target get the reason out_of_order."""
+    last = state.select(*STATE_KEYS, F.col("last_seq").alias("_applied"))
+    stale = F.when(F.col("seq") <= F.col("_applied"), "out_of_order")
+    return checked.join(last, STATE_KEYS, "left").withColumn("reason", F.coalesce("reason", stale)).select(*checked.columns)
+
+
 class ReactionUpkeep:
     """``foreachBatch`` handler applying one micro-batch to versioned snapshots under ``root``."""
 
@@ -63,27 +70,18 @@ class ReactionUpkeep:
         spark = batch.sparkSession
         if _committed(spark, self.root, batch_id):
             return
-        checked = R.check_events(batch, self.users, self.targets).persist()
+        state = _latest(spark, self.root, "state")
+        checked = R.check_events(batch, self.users, self.targets)
+        checked = (checked if state is None else _mark_stale(checked, state)).persist()
         try:
-            self._apply(spark, checked, batch_id)
+            self._apply(spark, checked, state, batch_id)
         finally:
             checked.unpersist()
 
-    def _apply(self, spark: SparkSession, checked: DataFrame, batch_id: int) -> None:
-        state = _latest(spark, self.root, "state")
-        if state is None:
-            state = spark.createDataFrame([], R.fold_reactions(checked.drop("reason")).schema)
-        valid = checked.filter(F.col("reason").isNull()).drop("reason")
-        last = state.select(*STATE_KEYS, F.col("last_seq").alias("_applied"))
-        tagged = valid.join(last, STATE_KEYS, "left")
-        in_order = tagged.filter(F.col("_applied").isNull() | (F.col("seq") > F.col("_applied"))).drop("_applied")
-        stale = (tagged.filter(F.col("_applied").isNotNull() & (F.col("seq") <= F.col("_applied")))
-                 .drop("_applied").withColumn("reason", F.lit("out_of_order")))
-        rejects = checked.filter(F.col("reason").isNotNull()).unionByName(stale)
-        self._write(rejects, "rejects", batch_id)
-
-        new_state = R.merge_reaction_state(state, in_order)
-        self._write(new_state, "state", batch_id)
+    def _apply(self, spark: SparkSession, checked: DataFrame, state: DataFrame | None, batch_id: int) -> None:
+        self._write(checked.filter(F.col("reason").isNotNull()), "rejects", batch_id)
+        in_order = checked.filter(F.col("reason").isNull()).drop("reason")
+        self._write(R.fold_reactions(in_order) if state is None else R.merge_reaction_state(state, in_order), "state", batch_id)
 
         counters = _latest(spark, self.root, "counters")
         starts = (R.start_counts(self.cat) if counters is None else
@@ -103,7 +101,7 @@ class ReactionUpkeep:
         entries = _latest(spark, self.root, "playlist_entry") or self.cat.raw("playlist_entry")
         base = (headers.agg(F.max("playlist_id")).first()[0] or 0) + 1
         liked = R.liked_playlists(headers)
-        items = R.sync_liked_items(headers, entries, in_order, base)
+        items = R.sync_liked_items(headers, entries, in_order, base).persist()
         emptied = liked.join(items.select("playlist_id").distinct(), "playlist_id", "left_anti")
         created = (items.select("user_id", "playlist_id").distinct()
                    .join(headers.select("playlist_id"), "playlist_id", "left_anti")
@@ -115,6 +113,7 @@ class ReactionUpkeep:
                        .unionByName(items.drop("user_id"), allowMissingColumns=True))
         self._write(new_headers, "playlist_header", batch_id)
         self._write(new_entries, "playlist_entry", batch_id)
+        items.unpersist()
 
         favorites = _latest(spark, self.root, "favorite") or self.cat.raw("favorite_list").select(
             "user_id", "user_favorite_tracks")

@@ -4,7 +4,7 @@ from pyspark.sql import functions as F
 
 from tessitura import Catalog
 from tessitura.plans import reactions
-from tessitura.streaming.reactions import stream_reactions
+from tessitura.streaming.reactions import _mark_stale, stream_reactions
 
 
 def test_stream_in_pieces_with_restart_equals_batch(spark, data_dir, scratch_dir):
@@ -59,3 +59,11 @@ def test_a_repeated_like_keeps_its_place(spark):
     assert tracks(reactions.sync_liked_items(headers, entries, likes((1, 1, True), (9, 2, True)), 100)) == [9, 1]
     assert tracks(reactions.sync_liked_items(headers, held, likes((9, 3, True)), 100)) == [9, 1, 2]
     assert tracks(reactions.sync_liked_items(headers, held, likes((9, 3, False), (9, 4, True)), 100)) == [1, 2, 9]
+
+
+def test_events_older_than_the_state_are_marked_once(spark):
+    checked = spark.createDataFrame([(1, 7, "track", 5, None), (3, 7, "track", 5, None), (1, 7, "album", 5, None), (2, 7, "track", 5, "bad_action")],
+                                    "seq long, user_id long, target_type string, target_id long, reason string")
+    state = spark.createDataFrame([(7, "track", 5, 2)], "user_id long, target_type string, target_id long, last_seq long")
+    found = {(r.seq, r.target_type): r.reason for r in _mark_stale(checked, state).collect()}
+    assert found == {(1, "track"): "out_of_order", (3, "track"): None, (1, "album"): None, (2, "track"): "bad_action"}
